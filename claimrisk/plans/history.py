@@ -360,3 +360,245 @@ def unmatched_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_match_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_match_rates(read_history(spark, tables_dir), read_maps(spark, tables_dir))
+
+
+# ----- DuckDB statements stating what the reports return (views named after the tables) -----
+
+# Current lines: the latest loaded version of each claim line, with its error label.
+CURRENT_LINES_SQL = """
+  SELECT *, CASE WHEN NOT isnan(adj_int_amt) AND adj_int_amt > 0 THEN 1 ELSE 0 END AS error
+  FROM claim_history
+  QUALIFY row_number() OVER (PARTITION BY hc_claim_id, seq, lob ORDER BY loaded_at DESC) = 1
+"""
+
+# Age bands as a CASE expression over mem_age.
+AGE_GROUP_SQL_EXPR = """CASE WHEN mem_age > 0 AND mem_age <= 10 THEN 'Children'
+  WHEN mem_age > 10 AND mem_age <= 20 THEN 'Adolescent'
+  WHEN mem_age > 20 AND mem_age <= 30 THEN 'Teenage'
+  WHEN mem_age > 30 AND mem_age <= 50 THEN 'Adults'
+  WHEN mem_age > 50 AND mem_age <= 60 THEN 'Older-Adults'
+  WHEN mem_age > 60 AND mem_age <= 100 THEN 'Senior-Citizen'
+  ELSE 'nan' END"""
+
+ERROR_LABEL_SQL = """
+SELECT DISTINCT hc_claim_id, seq, lob, loaded_at, adj_int_amt,
+  CASE WHEN NOT isnan(adj_int_amt) AND adj_int_amt > 0 THEN 1 ELSE 0 END AS error
+FROM claim_history
+"""
+
+AGE_GROUP_SQL = f"""
+SELECT mem_age, {AGE_GROUP_SQL_EXPR} AS age_group
+FROM (SELECT mem_age FROM claim_history UNION SELECT mem_age FROM daily_feed)
+"""
+
+SELECT_FEATURES_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT hc_claim_id, seq, lob, placeofservice, {AGE_GROUP_SQL_EXPR} AS age_group, userid, meme_sex,
+  meme_marital_status, auth_indicator, refferal_indicator, cob_ind, cap_ind, servicing_provider_id,
+  revenue_code, error
+FROM cur
+"""
+
+ENRICH_ICD_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT c.hc_claim_id, c.seq, c.lob, c.idcd_id, m.abs AS icd_map
+FROM cur c LEFT JOIN icd_map m ON c.idcd_id IS NOT DISTINCT FROM m.icd_cm_codes
+"""
+
+ENRICH_CPT_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT c.hc_claim_id, c.seq, c.lob, c.cpt_hcpc, m.description AS cpt_map
+FROM cur c LEFT JOIN cpt_map m ON c.cpt_hcpc IS NOT DISTINCT FROM m.codes
+"""
+
+ENRICH_DRG_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT c.hc_claim_id, c.seq, c.lob, c.drg_code, coalesce(m.description, 'Others') AS drg_map
+FROM cur c LEFT JOIN drg_map m ON c.drg_code IS NOT DISTINCT FROM m.codes
+"""
+
+ENRICH_TOS_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT c.hc_claim_id, c.seq, c.lob, c.tos, m.tos_desc AS tos_map, m.tos_group
+FROM cur c LEFT JOIN tos_map m ON c.tos IS NOT DISTINCT FROM m.tos
+"""
+
+ENRICH_POS_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT c.hc_claim_id, c.seq, c.lob, c.pos, m.pos_name AS pos_map, m.pos_setting
+FROM cur c LEFT JOIN pos_map m ON c.pos IS NOT DISTINCT FROM m.pos
+"""
+
+# Enriched current lines as preparation builds them (every repeated map row multiplies).
+ENRICHED_LINES_SQL = f"""
+  SELECT c.*, {AGE_GROUP_SQL_EXPR.replace('mem_age', 'c.mem_age')} AS age_group,
+    i.abs AS icd_map, p.description AS cpt_map, coalesce(d.description, 'Others') AS drg_map,
+    t.tos_desc AS tos_map, o.pos_name AS pos_map
+  FROM ({CURRENT_LINES_SQL}) c
+  LEFT JOIN icd_map i ON c.idcd_id IS NOT DISTINCT FROM i.icd_cm_codes
+  LEFT JOIN cpt_map p ON c.cpt_hcpc IS NOT DISTINCT FROM p.codes
+  LEFT JOIN drg_map d ON c.drg_code IS NOT DISTINCT FROM d.codes
+  LEFT JOIN tos_map t ON c.tos IS NOT DISTINCT FROM t.tos
+  LEFT JOIN pos_map o ON c.pos IS NOT DISTINCT FROM o.pos
+"""
+
+ENRICH_CLAIMS_SQL = f"""
+SELECT hc_claim_id, seq, lob, age_group, icd_map, cpt_map, drg_map, tos_map, pos_map
+FROM ({ENRICHED_LINES_SQL})
+"""
+
+_FEATURE_LIST = ", ".join(config.FEATURES)
+
+WOE_TABLE_SQL = f"""
+WITH e AS ({ENRICHED_LINES_SQL}),
+longf AS (
+  UNPIVOT (SELECT lob, error, {", ".join(f"coalesce(CAST({f} AS VARCHAR), 'NA') AS {f}" for f in config.FEATURES)} FROM e)
+  ON {_FEATURE_LIST} INTO NAME variable_name VALUE category),
+c AS (SELECT lob, variable_name, category, count(*) AS n, sum(error) AS ev FROM longf GROUP BY ALL),
+t AS (SELECT lob, variable_name, sum(ev) AS ee, sum(n - ev) AS nn FROM c GROUP BY ALL),
+s AS (
+  SELECT c.lob, c.variable_name, c.category, c.n, c.ev,
+    CASE WHEN t.ee = 0 THEN 0 ELSE c.ev / t.ee END AS p,
+    CASE WHEN t.nn = 0 THEN 0 ELSE (c.n - c.ev) / t.nn END AS q
+  FROM c JOIN t USING (lob, variable_name)),
+w AS (SELECT *, CASE WHEN p = 0 OR q = 0 THEN 0 ELSE ln(p / q) END AS woe FROM s)
+SELECT lob, variable_name, category, CAST(n AS BIGINT) AS count, CAST(ev AS BIGINT) AS event,
+  CAST(n - ev AS BIGINT) AS non_event, ev / n AS event_rate, (n - ev) / n AS non_event_rate,
+  p AS event_distribution, q AS non_event_distribution, woe,
+  sum((p - q) * woe) OVER (PARTITION BY lob, variable_name) AS information_value
+FROM w
+"""
+
+INFORMATION_VALUE_SQL = f"""
+WITH w AS ({WOE_TABLE_SQL}),
+v AS (SELECT lob, variable_name, max(information_value) AS information_value, count(*) AS categories FROM w GROUP BY ALL)
+SELECT lob, variable_name, information_value, categories,
+  CAST(row_number() OVER (PARTITION BY lob ORDER BY information_value DESC, variable_name) AS INTEGER) AS rank
+FROM v
+"""
+
+LOB_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+loaded AS (SELECT lob, count(*) AS loaded_rows FROM claim_history GROUP BY lob),
+c AS (
+  SELECT lob, count(*) AS lines, count(DISTINCT hc_claim_id) AS claims, sum(error) AS errors,
+    coalesce(sum(CASE WHEN NOT isnan(paid_amt) THEN paid_amt END), 0) AS paid_amount,
+    coalesce(sum(CASE WHEN error = 1 THEN adj_int_amt END), 0) AS overpaid_amount
+  FROM cur GROUP BY lob)
+SELECT lob, loaded_rows, lines, claims, CAST(errors AS BIGINT) AS errors, errors / lines AS error_rate,
+  paid_amount, overpaid_amount
+FROM loaded JOIN c USING (lob)
+"""
+
+
+def _profile_sql(column: str) -> str:
+    return f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+per AS (
+  SELECT lob, {column}, count(*) AS lines, sum(error) AS errors,
+    coalesce(sum(CASE WHEN error = 1 THEN adj_int_amt END), 0) AS overpaid_amount
+  FROM cur GROUP BY lob, {column}),
+t AS (SELECT lob, sum(errors) AS ee, sum(lines - errors) AS nn FROM per GROUP BY lob),
+s AS (
+  SELECT per.*, CASE WHEN ee = 0 THEN 0 ELSE errors / ee END AS p,
+    CASE WHEN nn = 0 THEN 0 ELSE (lines - errors) / nn END AS q
+  FROM per JOIN t USING (lob))
+SELECT lob, {column}, lines, CAST(errors AS BIGINT) AS errors, errors / lines AS error_rate, overpaid_amount,
+  CASE WHEN p = 0 OR q = 0 THEN 0 ELSE ln(p / q) END AS woe
+FROM s
+"""
+
+
+PROVIDER_ERROR_PROFILE_SQL = _profile_sql("servicing_provider_id")
+PROCESSOR_ERROR_PROFILE_SQL = _profile_sql("userid")
+
+MONTHLY_ERROR_TREND_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT lob, CAST(date_trunc('month', service_date) AS DATE) AS service_month, count(*) AS lines,
+  CAST(sum(error) AS BIGINT) AS errors, sum(error) / count(*) AS error_rate,
+  coalesce(sum(CASE WHEN error = 1 THEN adj_int_amt END), 0) AS overpaid_amount
+FROM cur GROUP BY ALL
+"""
+
+OVERPAYMENT_BY_SERVICE_TYPE_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+m AS (SELECT tos, min(tos_desc) AS tos_desc FROM tos_map GROUP BY tos),
+typed AS (SELECT c.*, m.tos_desc AS service_type FROM cur c LEFT JOIN m ON c.tos IS NOT DISTINCT FROM m.tos),
+per AS (
+  SELECT lob, service_type, count(*) AS lines, CAST(sum(error) AS BIGINT) AS errors,
+    coalesce(sum(CASE WHEN error = 1 THEN adj_int_amt END), 0) AS overpaid_amount
+  FROM typed GROUP BY ALL)
+SELECT per.*, CASE WHEN sum(overpaid_amount) OVER (PARTITION BY lob) = 0 THEN NULL
+  ELSE overpaid_amount / sum(overpaid_amount) OVER (PARTITION BY lob) END AS overpaid_share
+FROM per
+"""
+
+CLAIM_ERROR_ROLLUP_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT hc_claim_id, lob, count(*) AS lines, CAST(sum(error) AS BIGINT) AS error_lines, sum(error) > 0 AS any_error,
+  coalesce(sum(CASE WHEN error = 1 THEN adj_int_amt END), 0) AS overpaid_amount,
+  coalesce(sum(CASE WHEN NOT isnan(paid_amt) THEN paid_amt END), 0) AS paid_amount,
+  min(service_date) AS first_service_date, max(service_date) AS last_service_date
+FROM cur GROUP BY hc_claim_id, lob
+"""
+
+
+def _map_union(template: str) -> str:
+    parts = [
+        template.format(name="icd", table="icd_map", code="icd_cm_codes", claim="idcd_id"),
+        template.format(name="cpt", table="cpt_map", code="codes", claim="cpt_hcpc"),
+        template.format(name="drg", table="drg_map", code="codes", claim="drg_code"),
+        template.format(name="tos", table="tos_map", code="tos", claim="tos"),
+        template.format(name="pos", table="pos_map", code="pos", claim="pos"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+UNMATCHED_CODES_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+""" + _map_union(
+    """SELECT '{name}' AS map_name, c.{claim} AS code, count(*) AS lines FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM {table} m WHERE m.{code} IS NOT DISTINCT FROM c.{claim})
+GROUP BY c.{claim}"""
+)
+
+LOOKUP_MATCH_RATES_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+""" + _map_union(
+    """SELECT lob, '{name}' AS map_name, count(*) AS lines,
+  CAST(sum(CASE WHEN k >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS matched_lines,
+  sum(CASE WHEN k >= 1 THEN 1 ELSE 0 END) / count(*) AS match_rate,
+  CAST(sum(CASE WHEN k >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS ambiguous_lines
+FROM (SELECT c.lob, (SELECT count(*) FROM {table} m WHERE m.{code} IS NOT DISTINCT FROM c.{claim}) AS k FROM cur c)
+GROUP BY lob"""
+)
+
+DUPLICATE_HISTORY_LINES_SQL = """
+WITH g AS (
+  SELECT hc_claim_id, seq, lob, count(*) AS loaded_rows, count(DISTINCT loaded_at) AS versions,
+    min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+    count(DISTINCT coalesce(CAST(adj_int_amt AS VARCHAR), '<null>')) > 1 AS amount_changed
+  FROM claim_history GROUP BY ALL HAVING count(*) > 1),
+d AS (SELECT hc_claim_id, seq, lob, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM claim_history) GROUP BY ALL)
+SELECT g.*, loaded_rows - distinct_rows AS exact_repeats FROM g JOIN d USING (hc_claim_id, seq, lob)
+"""
+
+NULL_PROFILE_SQL = """
+WITH wide AS (
+  SELECT lob AS lob_value, count(*) AS row_count,
+  """ + ",\n  ".join(
+    (
+        f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) AS {c}"
+        if c in ("adj_int_amt", "paid_amt", "mem_age")
+        else f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
+    )
+    for c in (
+        "hc_claim_id", "seq", "lob", "service_date", "loaded_at", "adj_int_amt", "paid_amt", "mem_age", "idcd_id",
+        "cpt_hcpc", "drg_code", "tos", "pos", "placeofservice", "userid", "meme_sex", "meme_marital_status",
+        "auth_indicator", "refferal_indicator", "cob_ind", "cap_ind", "servicing_provider_id", "revenue_code", "remark",
+    )
+) + """
+  FROM claim_history GROUP BY lob)
+SELECT lob_value AS lob, column_name, null_count, row_count
+FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE (lob_value, row_count)) INTO NAME column_name VALUE null_count)
+"""

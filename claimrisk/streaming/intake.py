@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,6 +24,10 @@ from claimrisk.session import store_root
 from claimrisk.sources.schemas import DAILY_FEED, FEED_COLUMNS
 from claimrisk.streaming.sources import run_until_caught_up, stream_table
 
+# The state function runs in Python workers; ship it by value so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PAYLOAD_SCHEMA = "hc_claim_id long, seq int, received_at timestamp_ntz, payload string"
 _STATE_SCHEMA = "seen boolean"
 
