@@ -190,3 +190,118 @@ def stratified_split_job(spark: SparkSession, tables_dir: str, seed: int = 42) -
 
 def approx_risk_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_risk_cutoff(read_feed(spark, tables_dir), history_provider_rates(read_history(spark, tables_dir)))
+
+
+# ----- DuckDB statements stating what the feed queries return -----
+
+_EXACT_LOB = "lob IN ('Commercial', 'Medicare', 'MediAid')"
+
+SCAN_FEED_SQL = f"SELECT * FROM daily_feed WHERE {_EXACT_LOB}"
+
+LATE_FEED_ROWS_SQL = """
+SELECT DISTINCT feed_date, received_at, hc_claim_id, seq, lob,
+  (epoch_us(received_at) - epoch_us(CAST(feed_date + 1 AS TIMESTAMP))) / 3600000000.0 AS delay_hours
+FROM daily_feed WHERE received_at >= CAST(feed_date + 1 AS TIMESTAMP)
+"""
+
+LATEST_FEED_LINES_SQL = """
+SELECT * FROM daily_feed
+QUALIFY row_number() OVER (PARTITION BY hc_claim_id, seq ORDER BY received_at DESC) = 1
+"""
+
+# Stand-in score: provider error rate among current lines of the LOB.
+PROVIDER_RATES_SQL = """
+  SELECT lob, servicing_provider_id, avg(CASE WHEN NOT isnan(adj_int_amt) AND adj_int_amt > 0 THEN 1 ELSE 0 END) AS score
+  FROM (SELECT * FROM claim_history
+        QUALIFY row_number() OVER (PARTITION BY hc_claim_id, seq, lob ORDER BY loaded_at DESC) = 1)
+  WHERE servicing_provider_id IS NOT NULL
+  GROUP BY lob, servicing_provider_id
+"""
+
+SCORED_FEED_SQL = f"""
+  SELECT f.*, r.score FROM (SELECT DISTINCT * FROM daily_feed WHERE {_EXACT_LOB}) f
+  LEFT JOIN ({PROVIDER_RATES_SQL}) r ON f.lob = r.lob AND f.servicing_provider_id = r.servicing_provider_id
+"""
+
+RANK_TILES_SQL = f"""
+WITH s AS ({SCORED_FEED_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY feed_date, lob ORDER BY score DESC NULLS LAST, hc_claim_id, seq, received_at) - 1 AS rank,
+    count(*) OVER (PARTITION BY feed_date, lob) AS n
+  FROM s)
+SELECT feed_date, received_at, hc_claim_id, seq, lob, score, rank,
+  CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (rank * 10 + n - 2) // (n - 1)) END AS INTEGER) AS tile
+FROM r
+"""
+
+RISK_CATEGORY_SQL = f"""
+WITH t AS ({RANK_TILES_SQL})
+SELECT f.*, t.score, CASE WHEN t.tile IS NULL THEN NULL WHEN t.tile <= 3 THEN 'High Risk' ELSE 'Low Risk' END AS Risk_Category
+FROM (SELECT DISTINCT * FROM daily_feed) f
+LEFT JOIN t ON f.hc_claim_id = t.hc_claim_id AND f.seq = t.seq AND f.received_at = t.received_at AND f.{_EXACT_LOB}
+"""
+
+ATTACH_SCORES_SQL = f"""
+WITH s AS ({SCORED_FEED_SQL})
+SELECT f.feed_date, f.received_at, f.hc_claim_id, f.seq, f.lob, s.score
+FROM daily_feed f LEFT JOIN s
+  ON f.feed_date = s.feed_date AND f.hc_claim_id = s.hc_claim_id AND f.seq = s.seq AND f.lob = s.lob
+"""
+
+_SCORED_LINES_SQL = f"""
+  SELECT c.*, r.score FROM (
+    SELECT *, CASE WHEN NOT isnan(adj_int_amt) AND adj_int_amt > 0 THEN 1 ELSE 0 END AS error FROM claim_history
+    QUALIFY row_number() OVER (PARTITION BY hc_claim_id, seq, lob ORDER BY loaded_at DESC) = 1) c
+  LEFT JOIN ({PROVIDER_RATES_SQL}) r ON c.lob = r.lob AND c.servicing_provider_id = r.servicing_provider_id
+"""
+
+SCORE_RANK_SQL = f"""
+SELECT lob, hc_claim_id, seq, score,
+  row_number() OVER (PARTITION BY lob ORDER BY score DESC NULLS LAST, hc_claim_id, seq) - 1 AS rank
+FROM ({_SCORED_LINES_SQL})
+"""
+
+COVERAGE_TABLE_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY lob ORDER BY score DESC NULLS LAST, hc_claim_id, seq) - 1 AS rk,
+    count(*) OVER (PARTITION BY lob) AS n
+  FROM ({_SCORED_LINES_SQL})),
+t AS (SELECT *, CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (rk * 9 + n - 2) // (n - 1)) END AS tile FROM r),
+g AS (SELECT DISTINCT lob, unnest(range(1, 10)) AS Quantile FROM t),
+per AS (SELECT lob, tile, count(*) AS c, max(score) AS mx, min(score) AS mn, sum(error) AS e FROM t GROUP BY ALL),
+j AS (
+  SELECT g.lob, CAST(g.Quantile AS INTEGER) AS Quantile, coalesce(per.c, 0) AS Quantile_count,
+    per.mx AS Prediction_probablity_max, per.mn AS Prediction_probablity_min, CAST(coalesce(per.e, 0) AS BIGINT) AS Errors_Coverage
+  FROM g LEFT JOIN per ON g.lob = per.lob AND g.Quantile = per.tile)
+SELECT *, CASE WHEN sum(Errors_Coverage) OVER (PARTITION BY lob) = 0 THEN NULL
+  ELSE 100.0 * sum(Errors_Coverage) OVER (PARTITION BY lob ORDER BY Quantile) / sum(Errors_Coverage) OVER (PARTITION BY lob) END
+  AS Error_cum_percent
+FROM j
+"""
+
+COVERAGE_METRICS_SQL = f"""
+SELECT lob, max(CASE WHEN Quantile = 1 THEN Error_cum_percent END) AS Q1_Coverage,
+  max(CASE WHEN Quantile = 2 THEN Error_cum_percent END) AS Q2_Coverage,
+  max(CASE WHEN Quantile = 3 THEN Error_cum_percent END) AS Q3_Coverage
+FROM ({COVERAGE_TABLE_SQL}) GROUP BY lob
+"""
+
+STRATIFIED_SPLIT_SQL = """
+WITH c AS (
+  SELECT lob, hc_claim_id, seq, CASE WHEN NOT isnan(adj_int_amt) AND adj_int_amt > 0 THEN 1 ELSE 0 END AS error
+  FROM claim_history
+  QUALIFY row_number() OVER (PARTITION BY hc_claim_id, seq, lob ORDER BY loaded_at DESC) = 1),
+k AS (SELECT lob, error, count(*) AS nc FROM c GROUP BY ALL),
+n AS (SELECT lob, sum(nc) AS n, (sum(nc) + 4) // 5 AS t FROM k GROUP BY lob),
+q AS (
+  SELECT k.lob, k.error, (n.t * k.nc) // n.n AS base, (n.t * k.nc) % n.n AS rem, n.t FROM k JOIN n USING (lob)),
+q2 AS (
+  SELECT *, t - sum(base) OVER (PARTITION BY lob) AS leftover,
+    row_number() OVER (PARTITION BY lob ORDER BY rem DESC, error) - 1 AS ord FROM q),
+quota AS (SELECT lob, error, base + CASE WHEN ord < leftover THEN 1 ELSE 0 END AS test_rows FROM q2),
+r AS (
+  SELECT c.*, row_number() OVER (PARTITION BY lob, error ORDER BY md5('42:' || hc_claim_id || ':' || seq), hc_claim_id, seq) - 1 AS rk
+  FROM c)
+SELECT r.lob, r.hc_claim_id, r.seq, r.error, CASE WHEN r.rk < quota.test_rows THEN 'test' ELSE 'train' END AS part
+FROM r JOIN quota USING (lob, error)
+"""

@@ -59,3 +59,32 @@ def map_code_conflicts(maps: dict[str, DataFrame]) -> DataFrame:
 
 def map_code_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return map_code_conflicts(read_maps(spark, tables_dir))
+
+
+# ----- DuckDB statements stating what the map queries return -----
+
+SCAN_CODE_MAPS_SQL = """
+SELECT 'icd' AS map_name, icd_cm_codes AS code, abs AS description, CAST(NULL AS VARCHAR) AS detail FROM icd_map
+UNION ALL SELECT 'cpt', codes, description, category FROM cpt_map
+UNION ALL SELECT 'drg', codes, description, relative_weight FROM drg_map
+UNION ALL SELECT 'tos', tos, tos_desc, tos_group FROM tos_map
+UNION ALL SELECT 'pos', pos, pos_name, pos_setting FROM pos_map
+"""
+
+
+def _conflicts(name: str, table: str, code: str, desc: str) -> str:
+    return f"""SELECT '{name}' AS map_name, m.{code} AS code, count(*) AS map_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} x WHERE x.{code} IS NOT DISTINCT FROM m.{code})) AS distinct_rows,
+  count(DISTINCT coalesce({desc}, '<null>')) AS distinct_descriptions
+FROM {table} m GROUP BY m.{code} HAVING count(*) > 1"""
+
+
+MAP_CODE_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    [
+        _conflicts("icd", "icd_map", "icd_cm_codes", "abs"),
+        _conflicts("cpt", "cpt_map", "codes", "description"),
+        _conflicts("drg", "drg_map", "codes", "description"),
+        _conflicts("tos", "tos_map", "tos", "tos_desc"),
+        _conflicts("pos", "pos_map", "pos", "pos_name"),
+    ]
+)

@@ -79,3 +79,8 @@ def scan_code_maps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_count_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_count_audit(spark, tables_dir)
+
+
+# ----- DuckDB statement stating what the history scan returns -----
+
+SCAN_HISTORY_SQL = "SELECT * FROM claim_history"
