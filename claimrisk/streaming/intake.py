@@ -30,6 +30,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAYLOAD_SCHEMA = "hc_claim_id long, seq int, received_at timestamp_ntz, payload string"
 _STATE_SCHEMA = "seen boolean"
+# JSON options that keep every value exact: microsecond timestamps and NaN tokens.
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "allowNonNumericNumbers": "true",
+}
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,12 +50,12 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 def first_arrivals(feed_stream: DataFrame) -> DataFrame:
     """Each feed line's earliest received row, emitted once, all columns unchanged."""
     packed = feed_stream.select(
-        "hc_claim_id", "seq", "received_at", F.to_json(F.struct(*[F.col(c) for c in FEED_COLUMNS])).alias("payload")
+        "hc_claim_id", "seq", "received_at", F.to_json(F.struct(*[F.col(c) for c in FEED_COLUMNS]), _JSON_OPTIONS).alias("payload")
     )
     firsts = packed.groupBy("hc_claim_id", "seq").applyInPandasWithState(
         _first_arrival, _PAYLOAD_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    rows = firsts.select(F.from_json("payload", DAILY_FEED, {"allowNonNumericNumbers": "true"}).alias("r"))
+    rows = firsts.select(F.from_json("payload", DAILY_FEED, _JSON_OPTIONS).alias("r"))
     return rows.select(*[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS])
 
 
