@@ -40,6 +40,10 @@ class LearnerSizes:
     network_iterations: int = 200
     network_seed: int = 1
     max_bins: int = 32
+    # Deep forests: cache each row's node id instead of walking every tree from the root
+    # on each pass, and let one pass split more nodes at once.
+    forest_cache_node_ids: bool = True
+    forest_memory_mb: int = 1024
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -77,6 +81,9 @@ def _forest(sizes: LearnerSizes, label: str) -> RandomForestClassifier:
         featureSubsetStrategy="sqrt",
         maxBins=sizes.max_bins,
         seed=sizes.forest_seed,
+        cacheNodeIds=sizes.forest_cache_node_ids,
+        maxMemoryInMB=sizes.forest_memory_mb,
+        checkpointInterval=10,
         probabilityCol="_prob_forest",
         rawPredictionCol="_raw_forest",
         predictionCol="_pred_forest",

@@ -17,6 +17,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -123,18 +124,17 @@ def fit_lobs(
     members: Sequence[str] = MEMBERS,
     seed: int = 42,
     in_sample: bool = False,
+    parallel_lobs: int = 3,
 ) -> list[FittedLob]:
     """Fit (or load an identical earlier fit of) one pipeline per LOB."""
     ensure_checkpoint_dir(spark)
     stats, enc = encoded_parts(history.where(F.col("lob").isin(list(lobs))), maps, seed=seed, in_sample=in_sample)
-    out = []
-    for lob in lobs:
+    def fit_one(lob: str) -> FittedLob:
         rows = enc.where(F.col("lob") == lob)
         train = rows if in_sample else rows.where(F.col("part") == "train")
         n, h = _data_fingerprint(train)
         key = _fingerprint({"n": n, "h": h, "sizes": sizes.as_dict(), "members": list(members), "seed": seed, "in_sample": in_sample})
         model_dir = f"{root}/models/{lob}/{key}"
-        lob_stats = stats.where(F.col("lob") == lob)
         if path_exists(spark, f"{model_dir}/_SUCCESS_MODEL"):
             model = PipelineModel.load(f"{model_dir}/pipeline")
         else:
@@ -142,13 +142,16 @@ def fit_lobs(
             model = build_pipeline(feature_columns(), members=members, sizes=sizes).fit(cached)
             cached.unpersist()
             model.write().overwrite().save(f"{model_dir}/pipeline")
-            lob_stats.write.mode("overwrite").parquet(f"{model_dir}/woe")
-            spark.createDataFrame([(json.dumps({"features": feature_columns(), "sizes": sizes.as_dict()}),)], "meta string").write.mode(
-                "overwrite"
-            ).text(f"{model_dir}/_SUCCESS_MODEL")
+            stats.where(F.col("lob") == lob).write.mode("overwrite").parquet(f"{model_dir}/woe")
+            meta = json.dumps({"features": feature_columns(), "sizes": sizes.as_dict(), "members": list(members)})
+            spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").text(f"{model_dir}/_SUCCESS_MODEL")
         saved_stats = spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
-        out.append(FittedLob(lob, model_dir, model, saved_stats, rows.where(F.col("part") == "test")))
-    return out
+        return FittedLob(lob, model_dir, model, saved_stats, rows.where(F.col("part") == "test"))
+
+    # LOBs are independent: fit them side by side so the small sequential jobs of one
+    # learner (boosting rounds, optimiser steps) overlap with the others'.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(lobs), parallel_lobs))) as pool:
+        return list(pool.map(fit_one, lobs))
 
 
 def load_fitted(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, DataFrame]:
