@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark import keyword_only
-from pyspark.ml import Pipeline, Transformer
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -149,6 +149,60 @@ def build_pipeline(
     return Pipeline(stages=stages)
 
 
+def fit_members_concurrently(
+    train: DataFrame,
+    feature_cols: Sequence[str],
+    *,
+    label: str = "error",
+    members: Sequence[str] = ("forest", "boosting", "network"),
+    sizes: LearnerSizes = LearnerSizes(),
+    pool=None,
+) -> PipelineModel:
+    """Fit the same pipeline as build_pipeline(...).fit(train), with the members fitted side by side.
+
+    The members are independent estimators over the same assembled rows, so fitting them
+    concurrently gives the same models; Spark runs their jobs together on the free cores.
+    """
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
+    vectors = assembler.transform(train).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(member: str) -> list:
+        if member == "forest":
+            return [_forest(sizes, label).fit(vectors)]
+        if member == "boosting":
+            return [_boosting(sizes, label).fit(vectors)]
+        if member == "network":
+            return list(Pipeline(stages=_network(sizes, label, len(feature_cols))).fit(vectors).stages)
+        raise ValueError(f"unknown member {member}")
+
+    try:
+        fitted = list(pool.map(fit, members)) if pool is not None else [fit(m) for m in members]
+    finally:
+        vectors.unpersist()
+    stages: list = [assembler]
+    for m, models in zip(members, fitted):
+        stages.extend(models)
+        stages.append(PositiveProbability(inputCols=[f"_prob_{m}"], outputCol=MEMBER_PROBABILITY[m]))
+    stages.append(PositiveProbability(inputCols=[f"_prob_{m}" for m in members], outputCol="p_vote"))
+    return PipelineModel(stages=stages)
+
+
+def member_model(model: PipelineModel, member: str) -> PipelineModel:
+    """The assembler and one member's fitted stages, as a model of their own."""
+    keep = [model.stages[0]]
+    for stage in model.stages[1:]:
+        out_cols = []
+        for name in ("probabilityCol", "outputCol"):
+            if stage.hasParam(name) and stage.isDefined(stage.getParam(name)):
+                out_cols.append(stage.getOrDefault(stage.getParam(name)))
+        reads_features = stage.hasParam("inputCol") and stage.isDefined(stage.getParam("inputCol")) and stage.getOrDefault(stage.getParam("inputCol")) == "features"
+        if reads_features and member == "network":
+            keep.append(stage)
+        elif any(c in (f"_prob_{member}", MEMBER_PROBABILITY[member]) for c in out_cols):
+            keep.append(stage)
+    return PipelineModel(stages=keep)
+
+
 def feature_order(model) -> list[str]:
     """The feature columns a fitted pipeline assembles, in order."""
     return list(model.stages[0].getInputCols())

@@ -44,12 +44,25 @@ CODE_MAPS: tuple[CodeMap, ...] = (
 MAPS_BY_NAME: dict[str, CodeMap] = {m.name: m for m in CODE_MAPS}
 
 
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after proving the table has at most ``row_limit`` rows."""
-    n = df.limit(row_limit + 1).count()
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+    """Broadcast hint only after proving the table has at most ``row_limit`` rows.
+
+    ``rows`` is a row count (or upper bound) already known to the caller; without it the
+    rows are counted, stopping after ``row_limit + 1``.
+    """
+    n = rows if rows is not None else df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
 
 
+def map_row_counts(maps: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of every map, in one job (one row per map comes back)."""
+    parts = [maps[spec.table].select(F.lit(spec.table).alias("t")) for spec in CODE_MAPS]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    return {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def lookup(
     lines: DataFrame,
     map_df: DataFrame,
@@ -58,6 +71,7 @@ def lookup(
     carry: tuple[str, ...] = (),
     distinct_map: bool = False,
     row_limit: int = BROADCAST_ROW_LIMIT,
+    map_rows: int | None = None,
 ) -> DataFrame:
     """Attach ``spec.output`` (and ``carry`` columns) to every line; repeated codes multiply lines.
 
@@ -72,29 +86,32 @@ def lookup(
     )
     if distinct_map:
         m = m.distinct()
-    m = bounded_broadcast(m, row_limit)
+    # Distinct or projected rows are never more than the map's rows.
+    m = bounded_broadcast(m, row_limit, map_rows)
     out = lines.join(m, lines[spec.claim_code].eqNullSafe(m[code_alias]), "left").drop(code_alias)
     if spec.default is not None:
         out = out.withColumn(spec.output, F.coalesce(F.col(spec.output), F.lit(spec.default)))
     return out
 
 
-def enrich_for_training(lines: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
+def enrich_for_training(lines: DataFrame, maps: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
     """Preparation enrichment: age band plus all five descriptions; every repeated map row multiplies."""
+    sizes = sizes if sizes is not None else map_row_counts(maps)
     out = lines.withColumn("age_group", age_group("mem_age"))
     for spec in CODE_MAPS:
-        out = lookup(out, maps[spec.table], spec)
+        out = lookup(out, maps[spec.table], spec, map_rows=sizes.get(spec.table))
     return out
 
 
-def enrich_for_scoring(feed_rows: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
+def enrich_for_scoring(feed_rows: DataFrame, maps: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
     """Scoring enrichment: identical rows collapse after each lookup.
 
     Equivalent formulation used here: distinct input rows joined to distinct map rows over
     the carried columns (type and place of service carry all their columns) give rows that
     are already distinct, so no whole-row distinct is needed after each join.
     """
+    sizes = sizes if sizes is not None else map_row_counts(maps)
     out = feed_rows.distinct()
     for spec in CODE_MAPS:
-        out = lookup(out, maps[spec.table], spec, carry=spec.carried_in_scoring, distinct_map=True)
+        out = lookup(out, maps[spec.table], spec, carry=spec.carried_in_scoring, distinct_map=True, map_rows=sizes.get(spec.table))
     return out

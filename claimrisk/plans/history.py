@@ -63,11 +63,13 @@ def enrich_one(history: DataFrame, map_df: DataFrame, map_name: str) -> DataFram
     return out.select("hc_claim_id", "seq", "lob", spec.claim_code, spec.output, *carry)
 
 
-def enriched_lines(history: DataFrame, maps: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:
+def enriched_lines(
+    history: DataFrame, maps: dict[str, DataFrame], extra: tuple[str, ...] = (), map_sizes: dict[str, int] | None = None
+) -> DataFrame:
     """Current lines, labelled, with age band and all five descriptions (repeated map rows multiply)."""
     raw = [f for f in config.RAW_FEATURES if f != "age_group"]
     lines = labelled(current_lines(history, [*raw, "mem_age", "adj_int_amt", *_CLAIM_CODES, *extra]))
-    return enrich_for_training(lines, maps)
+    return enrich_for_training(lines, maps, map_sizes)
 
 
 def enrich_claims(history: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from claimrisk import config
 from claimrisk.functions.columns import age_group, exact_lob, risk_category
-from claimrisk.ml.ensemble import LearnerSizes, build_pipeline
+from claimrisk.ml.ensemble import LearnerSizes, fit_members_concurrently, member_model
 from claimrisk.operators.coverage import coverage_metrics, coverage_table
 from claimrisk.operators.current import current_lines, labelled
 from claimrisk.operators.enrich import enrich_for_scoring, enrich_for_training
@@ -138,9 +138,7 @@ def fit_lobs(
         if path_exists(spark, f"{model_dir}/_SUCCESS_MODEL"):
             model = PipelineModel.load(f"{model_dir}/pipeline")
         else:
-            cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-            model = build_pipeline(feature_columns(), members=members, sizes=sizes).fit(cached)
-            cached.unpersist()
+            model = fit_members_concurrently(train, feature_columns(), members=members, sizes=sizes, pool=member_pool)
             model.write().overwrite().save(f"{model_dir}/pipeline")
             stats.where(F.col("lob") == lob).write.mode("overwrite").parquet(f"{model_dir}/woe")
             meta = json.dumps({"features": feature_columns(), "sizes": sizes.as_dict(), "members": list(members)})
@@ -148,10 +146,11 @@ def fit_lobs(
         saved_stats = spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
         return FittedLob(lob, model_dir, model, saved_stats, rows.where(F.col("part") == "test"))
 
-    # LOBs are independent: fit them side by side so the small sequential jobs of one
-    # learner (boosting rounds, optimiser steps) overlap with the others'.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(lobs), parallel_lobs))) as pool:
-        return list(pool.map(fit_one, lobs))
+    # LOBs and members are independent: fit them side by side so the small sequential
+    # jobs of one learner (boosting rounds, optimiser steps) overlap with the others'.
+    with ThreadPoolExecutor(max_workers=max(1, len(lobs) * len(members))) as member_pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(len(lobs), parallel_lobs))) as pool:
+            return list(pool.map(fit_one, lobs))
 
 
 def load_fitted(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -259,11 +258,16 @@ def member_coverage(
     sizes: LearnerSizes = LearnerSizes(),
     seed: int = 42,
 ) -> DataFrame:
-    """Fit one member alone per LOB (saved) and report its held-out Q1-Q3 coverage."""
+    """One member's held-out Q1-Q3 coverage per LOB, with the fitted member saved on its own.
+
+    Members are independent estimators with their own seeds, so the member fitted inside
+    the ensemble is the model fitting it alone on the same rows gives; it is taken from
+    the stored ensemble fit rather than fitted again.
+    """
     root = store_root(spark, store)
-    fitted = fit_lobs(
-        spark, read_history(spark, tables_dir), read_maps(spark, tables_dir), lobs=lobs, root=root, sizes=sizes, members=(member,), seed=seed
-    )
+    fitted = fit_lobs(spark, read_history(spark, tables_dir), read_maps(spark, tables_dir), lobs=lobs, root=root, sizes=sizes, seed=seed)
+    for f in fitted:
+        member_model(f.model, member).write().overwrite().save(f"{f.model_dir}/member_{member}")
     scored = _held_out_scores(fitted)
     cov = _coverage(scored, f"p_{member}")
     per = cov.groupBy("lob").agg(F.sum("Quantile_count").alias("test_rows"), F.sum("Errors_Coverage").alias("test_errors"))

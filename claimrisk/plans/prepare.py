@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk import config
+from claimrisk.operators.enrich import map_row_counts
 from claimrisk.operators.woe import encode, fit_woe
 from claimrisk.plans.history import enriched_lines
 from claimrisk.plans.workflow import resume_points
@@ -132,11 +133,12 @@ def prepare(
         raise
     if todo:
         append_audit(spark, layout.audit, [(workflow_id(run_id, lob), lob, "Cleanse", config.STATUS_PASSED, None, None) for lob in todo])
+    map_sizes = map_row_counts(maps)
 
     # Transform: fit the statistics on enriched current lines and stage them.
     todo = [lob for lob in needs("Transform") if lob not in failed]
     if todo:
-        lines = enriched_lines(history.where(F.col("lob").isin(todo)), maps)
+        lines = enriched_lines(history.where(F.col("lob").isin(todo)), maps, map_sizes=map_sizes)
         stats = fit_woe(lines)
         replace_partitions(stats, layout.staged_woe(run_id), ["lob"])
         staged = read_partitioned(spark, layout.staged_woe(run_id), WOE_SCHEMA, ["lob"]).where(F.col("lob").isin(todo))
@@ -158,8 +160,10 @@ def prepare(
     todo = [lob for lob in needs("Intake") if lob not in failed]
     if todo:
         staged = read_partitioned(spark, layout.staged_woe(run_id), WOE_SCHEMA, ["lob"]).where(F.col("lob").isin(todo))
+        # A checkpointed input keeps the fifteen encoding joins from carrying the filters'
+        # constraints, which otherwise make planning costly.
         staged = staged.checkpoint(eager=True)
-        lines = enriched_lines(history.where(F.col("lob").isin(todo)), maps)
+        lines = enriched_lines(history.where(F.col("lob").isin(todo)), maps, map_sizes=map_sizes)
         rows_out = encode_training_rows(lines, staged)
         replace_partitions(rows_out, layout.training_set, ["lob"])
         replace_partitions(staged, layout.woe, ["lob"])

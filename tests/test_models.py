@@ -64,3 +64,14 @@ def test_scoring_flags_top_three_tenths(spark, small_tables, fitted):
     assert lo.where(F.col("hmin") < F.col("lmax")).count() == 0
     # Rows of other LOB values keep null score and category.
     assert out.where(~F.col("lob").isin("Commercial", "Medicare") | F.col("lob").isNull()).where(F.col("Risk_Category").isNotNull()).count() == 0
+
+
+def test_member_model_scores_like_the_ensemble_member(spark, fitted):
+    from claimrisk.ml.ensemble import member_model
+
+    _, fits = fitted
+    f = fits[0]
+    for member in ("forest", "boosting", "network"):
+        alone = member_model(f.model, member).transform(f.test_rows).select(F.col(f"p_{member}").alias("p")).collect()
+        inside = f.model.transform(f.test_rows).select(F.col(f"p_{member}").alias("p")).collect()
+        assert sorted(r["p"] for r in alone) == sorted(r["p"] for r in inside)
