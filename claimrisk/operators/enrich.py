@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from claimrisk import config
 from claimrisk.functions.columns import age_group
 
-# Largest map (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest map (rows) that is broadcast to every task: a code, a description and at most
+# two carried columns stay within a few tens of megabytes at this bound.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 @dataclass(frozen=True)

@@ -118,15 +118,16 @@ def encode(
     by: Sequence[str] = ("lob",),
     suffix: str = "_stats",
     slice_sizes: dict[str, int] | None = None,
-    row_limit: int = 2_000_000,
+    row_limit: int = 250_000,
 ) -> DataFrame:
     """Attach each feature's fitted statistics, matching the value as text within the LOB.
 
     With ``fields`` None each feature F gets a struct column F_stats of all nine statistics;
     with one field name, F gets a plain column F_<field>. A null value or a value with no
     fitted category gets zeros. One left join per feature: slices with a proven row count
-    under ``row_limit`` are broadcast, larger ones (many providers) are shuffle-joined and
-    left to adaptive execution's skew handling. ``woe_table`` should be materialised
+    under ``row_limit`` (nine statistics per row keep such a slice near 30 MB) are
+    broadcast, larger ones (many providers) are shuffle-joined and left to adaptive
+    execution's skew handling. ``woe_table`` should be materialised
     (stored or checkpointed) because it is sliced once per feature.
     """
     if slice_sizes is None:
