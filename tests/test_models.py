@@ -75,3 +75,25 @@ def test_member_model_scores_like_the_ensemble_member(spark, fitted):
         alone = member_model(f.model, member).transform(f.test_rows).select(F.col(f"p_{member}").alias("p")).collect()
         inside = f.model.transform(f.test_rows).select(F.col(f"p_{member}").alias("p")).collect()
         assert sorted(r["p"] for r in alone) == sorted(r["p"] for r in inside)
+
+
+def test_saved_model_scores_the_feed_identically(spark, small_tables, fitted):
+    from claimrisk.plans.lifecycle import model_save_load
+
+    root, _ = fitted
+    out = model_save_load(spark, small_tables, lobs=["Commercial", "Medicare"], store=root, sizes=SMALL)
+    assert out.count() > 0
+    assert out.where(F.col("score_before") != F.col("score_after")).count() == 0
+
+
+def test_stream_scores_equal_batch_scores(spark, small_tables, fitted):
+    from claimrisk.streaming.score import stream_score_feed
+
+    root, _ = fitted
+    lobs = ["Commercial", "Medicare"]
+    batch = score_daily_feed(spark, small_tables, lobs=lobs, store=root, sizes=SMALL)
+    cols = ["feed_date", "received_at", "hc_claim_id", "seq", "lob", "Final_Predictions"]
+    want = batch.where(F.col("Final_Predictions").isNotNull()).select(*cols)
+    got = stream_score_feed(spark, small_tables, lobs=lobs, store=root, sizes=SMALL, name="stream-test")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
