@@ -9,7 +9,7 @@ from claimrisk import config
 from claimrisk.functions.columns import age_group, as_category, exact_lob, share
 from claimrisk.operators.enrich import enrich_for_scoring
 from claimrisk.operators.woe import encode
-from claimrisk.plans.history import woe_table
+from claimrisk.plans.history import AGE_GROUP_SQL_EXPR, WOE_TABLE_SQL, encoding_joins_sql, woe_table
 from claimrisk.sources.tables import read_feed, read_history, read_maps
 
 FEED_KEY = ("hc_claim_id", "seq", "received_at")
@@ -99,3 +99,77 @@ def dedupe_enriched(feed: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
 
 def dedupe_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_enriched(read_feed(spark, tables_dir), read_maps(spark, tables_dir))
+
+
+# ----- DuckDB statements stating what the feed encodings return -----
+
+_SCORING_MAPS_SQL = """
+  i AS (SELECT DISTINCT icd_cm_codes, abs FROM icd_map),
+  c AS (SELECT DISTINCT codes, description FROM cpt_map),
+  d AS (SELECT DISTINCT codes, description FROM drg_map),
+  t AS (SELECT DISTINCT tos, tos_desc, tos_group FROM tos_map),
+  p AS (SELECT DISTINCT pos, pos_name, pos_setting FROM pos_map)"""
+
+_SCORING_JOINS_SQL = """
+  LEFT JOIN i ON f.idcd_id IS NOT DISTINCT FROM i.icd_cm_codes
+  LEFT JOIN c ON f.cpt_hcpc IS NOT DISTINCT FROM c.codes
+  LEFT JOIN d ON f.drg_code IS NOT DISTINCT FROM d.codes
+  LEFT JOIN t ON f.tos IS NOT DISTINCT FROM t.tos
+  LEFT JOIN p ON f.pos IS NOT DISTINCT FROM p.pos"""
+
+DEDUPE_ENRICHED_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM daily_feed),{_SCORING_MAPS_SQL}
+SELECT DISTINCT f.feed_date, f.received_at, f.hc_claim_id, f.seq, f.lob, i.abs AS icd_map, c.description AS cpt_map,
+  coalesce(d.description, 'Others') AS drg_map, t.tos_desc AS tos_map, t.tos_group, p.pos_name AS pos_map, p.pos_setting
+FROM f {_SCORING_JOINS_SQL}
+"""
+
+# Feed rows as scoring encodes them: exact LOB names, scoring enrichment, age band.
+FEED_ROWS_SQL = f"""
+  WITH f AS (SELECT DISTINCT * FROM daily_feed WHERE lob IN ('Commercial', 'Medicare', 'MediAid')),{_SCORING_MAPS_SQL}
+  SELECT DISTINCT f.*, {AGE_GROUP_SQL_EXPR.replace('mem_age', 'f.mem_age')} AS age_group, i.abs AS icd_map,
+    c.description AS cpt_map, coalesce(d.description, 'Others') AS drg_map, t.tos_desc AS tos_map, t.tos_group,
+    p.pos_name AS pos_map, p.pos_setting
+  FROM f {_SCORING_JOINS_SQL}
+"""
+
+_FEED_FROM, _FEED_VALUES = encoding_joins_sql(FEED_ROWS_SQL, WOE_TABLE_SQL, lambda i, f: f"coalesce(w{i}.woe, 0) AS {f}_woe")
+ENCODE_FEED_SQL = f"""
+SELECT r.feed_date, r.received_at, r.hc_claim_id, r.seq, r.lob,
+  {_FEED_VALUES}
+FROM {_FEED_FROM}
+"""
+
+_FEED_LONG_SQL = f"""
+  UNPIVOT (SELECT lob, hc_claim_id, seq, received_at,
+    {", ".join(f"coalesce(CAST({f} AS VARCHAR), chr(0)) AS {f}" for f in config.FEATURES)}
+    FROM ({FEED_ROWS_SQL}))
+  ON {", ".join(config.FEATURES)} INTO NAME variable_name VALUE category
+"""
+
+UNSEEN_FEED_CATEGORIES_SQL = f"""
+WITH l AS (SELECT * FROM ({_FEED_LONG_SQL}) WHERE category <> chr(0)),
+w AS ({WOE_TABLE_SQL})
+SELECT l.lob, l.variable_name, l.category, count(DISTINCT (l.hc_claim_id, l.seq, l.received_at)) AS feed_lines
+FROM l WHERE NOT EXISTS (
+  SELECT 1 FROM w WHERE w.lob = l.lob AND w.variable_name = l.variable_name AND w.category = l.category)
+GROUP BY ALL
+"""
+
+FEED_DRIFT_PSI_SQL = f"""
+WITH w AS ({WOE_TABLE_SQL}),
+h AS (SELECT lob, variable_name, category, count AS hn FROM w),
+fl AS (SELECT lob, variable_name, CASE WHEN category = chr(0) THEN 'NA' ELSE category END AS category FROM ({_FEED_LONG_SQL})),
+f AS (SELECT lob, variable_name, category, count(*) AS fn FROM fl GROUP BY ALL),
+b AS (
+  SELECT coalesce(h.lob, f.lob) AS lob, coalesce(h.variable_name, f.variable_name) AS variable_name,
+    coalesce(hn, 0) AS hn, coalesce(fn, 0) AS fn
+  FROM h FULL OUTER JOIN f ON h.lob = f.lob AND h.variable_name = f.variable_name AND h.category = f.category),
+s AS (
+  SELECT *, CASE WHEN sum(hn) OVER (PARTITION BY lob, variable_name) = 0 THEN 0 ELSE hn / sum(hn) OVER (PARTITION BY lob, variable_name) END AS hs,
+    CASE WHEN sum(fn) OVER (PARTITION BY lob, variable_name) = 0 THEN 0 ELSE fn / sum(fn) OVER (PARTITION BY lob, variable_name) END AS fs
+  FROM b)
+SELECT lob, variable_name, sum(CASE WHEN hs > 0 AND fs > 0 THEN (fs - hs) * ln(fs / hs) ELSE 0 END) AS psi,
+  count(*) AS categories, count(*) FILTER (WHERE hs = 0) AS new_categories
+FROM s GROUP BY ALL
+"""

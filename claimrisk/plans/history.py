@@ -604,3 +604,41 @@ WITH wide AS (
 SELECT lob_value AS lob, column_name, null_count, row_count
 FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE (lob_value, row_count)) INTO NAME column_name VALUE null_count)
 """
+
+
+def encoding_joins_sql(rows_sql: str, woe_sql: str, value_sql) -> tuple[str, str]:
+    """FROM clause joining every feature's fitted row, and the list of per-feature values."""
+    joins = [f"({rows_sql}) r"]
+    values = []
+    for i, f in enumerate(config.FEATURES):
+        joins.append(
+            f"LEFT JOIN ({woe_sql}) w{i} ON w{i}.lob = r.lob AND w{i}.variable_name = '{f}' AND w{i}.category = CAST(r.{f} AS VARCHAR)"
+        )
+        values.append(value_sql(i, f))
+    return "\n".join(joins), ",\n  ".join(values)
+
+
+_WOE_ENCODE_FROM, _WOE_ENCODE_VALUES = encoding_joins_sql(
+    ENRICHED_LINES_SQL, WOE_TABLE_SQL, lambda i, f: f"coalesce(w{i}.woe, 0) AS {f}_woe"
+)
+WOE_ENCODE_SQL = f"""
+SELECT r.hc_claim_id, r.seq, r.lob, r.error,
+  {_WOE_ENCODE_VALUES}
+FROM {_WOE_ENCODE_FROM}
+"""
+
+
+def _stats_struct_sql(i: int, f: str) -> str:
+    fields = ", ".join(
+        f"{n} := coalesce(w{i}.{n}, CAST(0 AS {'BIGINT' if n in ('count', 'event', 'non_event') else 'DOUBLE'}))"
+        for n in config.STAT_NAMES
+    )
+    return f"struct_pack({fields}) AS {f}_stats"
+
+
+_PREPARED_FROM, _PREPARED_VALUES = encoding_joins_sql(ENRICHED_LINES_SQL, WOE_TABLE_SQL, _stats_struct_sql)
+PREPARE_TRAINING_SET_SQL = f"""
+SELECT r.hc_claim_id, r.seq, r.lob, r.error,
+  {_PREPARED_VALUES}
+FROM {_PREPARED_FROM}
+"""

@@ -323,10 +323,10 @@ def score_rows(encoded: DataFrame, models: dict[str, PipelineModel]) -> DataFram
 SCORE_TIES = ("hc_claim_id", "seq", "received_at", *MAP_COLUMNS, "tos_group", "pos_setting")
 
 
-def risk_tiles(scored: DataFrame) -> DataFrame:
-    """Per feed day and LOB, ten exact tiles of descending probability; tiles 1-3 are High Risk."""
+def risk_tiles(scored: DataFrame, group: Sequence[str] = ("feed_date", "lob")) -> DataFrame:
+    """Per group, ten exact tiles of descending probability; tiles 1-3 are High Risk."""
     order = [F.desc_nulls_last("Final_Predictions"), *[F.asc_nulls_first(k) for k in SCORE_TIES]]
-    tiled = with_tiles(scored, ["feed_date", "lob"], order, config.SCORE_TILES)
+    tiled = with_tiles(scored, list(group), order, config.SCORE_TILES)
     return tiled.withColumn("Risk_Category", risk_category("tile"))
 
 
@@ -372,8 +372,14 @@ def score_feed(
     feed: DataFrame,
     maps: dict[str, DataFrame],
     model_dirs: dict[str, str],
+    population: str = "lob",
 ) -> DataFrame:
-    """Every distinct feed row and surviving map combination with its probability and risk category."""
+    """Every distinct feed row and surviving map combination with its probability and risk category.
+
+    ``population="lob"`` tiles the scored rows of each feed day and LOB, leaving rows of
+    other LOB values without a category. ``population="feed"`` tiles each feed day as a
+    whole, unscored rows included (they rank last), as the system this replaces did.
+    """
     ensure_checkpoint_dir(spark)
     loaded = {lob: load_fitted(spark, d) for lob, d in model_dirs.items()}
     stats = None
@@ -382,14 +388,14 @@ def score_feed(
     encoded = encode_feed_rows(feed, maps, stats.checkpoint(eager=True), list(model_dirs)).checkpoint(eager=True)
     scored = score_rows(encoded, {lob: m for lob, (m, _) in loaded.items()})
     scored = scored.select(*FEED_COLUMNS, *MAP_COLUMNS, "tos_group", "pos_setting", "Final_Predictions")
+    others = feed.where(~exact_lob("lob", list(model_dirs))).distinct().withColumn("Final_Predictions", F.lit(None).cast("double"))
+    if population == "feed":
+        every = scored.unionByName(others, allowMissingColumns=True)
+        return risk_tiles(every, ("feed_date",)).select(*FEED_COLUMNS, "Final_Predictions", "Risk_Category")
+    if population != "lob":
+        raise ValueError(f"population must be 'lob' or 'feed', not {population!r}")
     tiled = risk_tiles(scored).select(*FEED_COLUMNS, "Final_Predictions", "Risk_Category")
-    others = (
-        feed.where(~exact_lob("lob", list(model_dirs)))
-        .distinct()
-        .withColumn("Final_Predictions", F.lit(None).cast("double"))
-        .withColumn("Risk_Category", F.lit(None).cast("string"))
-    )
-    return tiled.unionByName(others)
+    return tiled.unionByName(others.withColumn("Risk_Category", F.lit(None).cast("string")))
 
 
 def score_daily_feed(
@@ -401,6 +407,7 @@ def score_daily_feed(
     sizes: LearnerSizes = LearnerSizes(),
     seed: int = 42,
     num_files: int = 8,
+    population: str = "lob",
 ) -> DataFrame:
     """Score the feed with each LOB's Production model and replace the stored predictions.
 
@@ -409,7 +416,7 @@ def score_daily_feed(
     """
     root = store_root(spark, store)
     dirs = production_models_for(spark, tables_dir, lobs, root, sizes=sizes, seed=seed)
-    result = score_feed(spark, read_feed(spark, tables_dir), read_maps(spark, tables_dir), dirs)
+    result = score_feed(spark, read_feed(spark, tables_dir), read_maps(spark, tables_dir), dirs, population)
     path = f"{root}/predictions/latest"
     order = [F.desc_nulls_last("Final_Predictions"), *[F.asc_nulls_first(k) for k in ("hc_claim_id", "seq", "received_at")]]
     write_sorted(result, path, order, num_files)

@@ -97,3 +97,26 @@ def test_stream_scores_equal_batch_scores(spark, small_tables, fitted):
     got = stream_score_feed(spark, small_tables, lobs=lobs, store=root, sizes=SMALL, name="stream-test")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_feed_population_tiles_unscored_rows_too(spark):
+    from claimrisk.plans.models import risk_tiles
+
+    # Made-up day: 100 feed rows, 20 of them scored.
+    import datetime as dt
+
+    day = dt.date(2026, 1, 5)
+    rows = []
+    for i in range(100):
+        score = (100 - i) / 100.0 if i < 20 else None
+        rows.append((day, dt.datetime(2026, 1, 5, 1), i, 1, "Commercial" if i < 20 else "Other", score))
+    schema = "feed_date date, received_at timestamp_ntz, hc_claim_id long, seq int, lob string, Final_Predictions double"
+    df = spark.createDataFrame(rows, schema)
+    for c in ("icd_map", "cpt_map", "drg_map", "tos_map", "pos_map", "tos_group", "pos_setting"):
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    by_lob = risk_tiles(df.where(F.col("Final_Predictions").isNotNull()))
+    assert by_lob.where(F.col("Risk_Category") == "High Risk").count() == 6
+    whole = risk_tiles(df, ("feed_date",))
+    high = whole.where(F.col("Risk_Category") == "High Risk")
+    assert high.count() == 30
+    assert high.where(F.col("Final_Predictions").isNull()).count() == 10
