@@ -41,9 +41,10 @@ class LearnerSizes:
     network_seed: int = 1
     max_bins: int = 32
     # Deep forests: cache each row's node id instead of walking every tree from the root
-    # on each pass, and let one pass split more nodes at once.
+    # on each pass. The split-statistics budget is per task, so it stays at Spark's default
+    # to let several LOBs train at once.
     forest_cache_node_ids: bool = True
-    forest_memory_mb: int = 1024
+    forest_memory_mb: int = 256
 
     def as_dict(self) -> dict:
         return asdict(self)

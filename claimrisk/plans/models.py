@@ -125,8 +125,12 @@ def fit_lobs(
     seed: int = 42,
     in_sample: bool = False,
     parallel_lobs: int = 3,
+    load: bool = True,
 ) -> list[FittedLob]:
-    """Fit (or load an identical earlier fit of) one pipeline per LOB."""
+    """Fit (or load an identical earlier fit of) one pipeline per LOB.
+
+    With ``load=False`` an earlier fit is only located, not read back; its ``model`` is None.
+    """
     ensure_checkpoint_dir(spark)
     stats, enc = encoded_parts(history.where(F.col("lob").isin(list(lobs))), maps, seed=seed, in_sample=in_sample)
     def fit_one(lob: str) -> FittedLob:
@@ -136,7 +140,7 @@ def fit_lobs(
         key = _fingerprint({"n": n, "h": h, "sizes": sizes.as_dict(), "members": list(members), "seed": seed, "in_sample": in_sample})
         model_dir = f"{root}/models/{lob}/{key}"
         if path_exists(spark, f"{model_dir}/_SUCCESS_MODEL"):
-            model = PipelineModel.load(f"{model_dir}/pipeline")
+            model = PipelineModel.load(f"{model_dir}/pipeline") if load else None
         else:
             model = fit_members_concurrently(train, feature_columns(), members=members, sizes=sizes, pool=member_pool)
             model.write().overwrite().save(f"{model_dir}/pipeline")
@@ -354,7 +358,14 @@ def production_models_for(
     missing = [(lob, v) for lob, v, _ in prod if (lob, v) not in index]
     if missing and fit_missing:
         fitted = fit_lobs(
-            spark, read_history(spark, tables_dir), read_maps(spark, tables_dir), lobs=[m[0] for m in missing], root=root, sizes=sizes, seed=seed
+            spark,
+            read_history(spark, tables_dir),
+            read_maps(spark, tables_dir),
+            lobs=[m[0] for m in missing],
+            root=root,
+            sizes=sizes,
+            seed=seed,
+            load=False,
         )
         run_id = f"deploy-{uuid.uuid4().hex[:12]}"
         for f, (lob, v) in zip(fitted, missing):
