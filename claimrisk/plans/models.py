@@ -77,6 +77,24 @@ class FittedLob:
     test_rows: DataFrame
 
 
+# Loaded models per (application, model folder). Loading a forest through PySpark builds
+# one Python wrapper per tree, which is slow for 1,000 trees; a model folder never
+# changes once written, so each is loaded once per process.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
+def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    """The PipelineModel saved in ``model_dir``, loaded once per application."""
+    key = (spark.sparkContext.applicationId, model_dir)
+    if key not in _LOADED:
+        _LOADED[key] = PipelineModel.load(f"{model_dir}/pipeline")
+    return _LOADED[key]
+
+
+def _remember(spark: SparkSession, model_dir: str, model: PipelineModel) -> None:
+    _LOADED[(spark.sparkContext.applicationId, model_dir)] = model
+
+
 def _fingerprint(parts: dict) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
@@ -124,7 +142,7 @@ def fit_lobs(
     members: Sequence[str] = MEMBERS,
     seed: int = 42,
     in_sample: bool = False,
-    parallel_lobs: int = 3,
+    parallel_lobs: int = 1,
     load: bool = True,
 ) -> list[FittedLob]:
     """Fit (or load an identical earlier fit of) one pipeline per LOB.
@@ -140,18 +158,20 @@ def fit_lobs(
         key = _fingerprint({"n": n, "h": h, "sizes": sizes.as_dict(), "members": list(members), "seed": seed, "in_sample": in_sample})
         model_dir = f"{root}/models/{lob}/{key}"
         if path_exists(spark, f"{model_dir}/_SUCCESS_MODEL"):
-            model = PipelineModel.load(f"{model_dir}/pipeline") if load else None
+            model = load_model(spark, model_dir) if load else None
         else:
             model = fit_members_concurrently(train, feature_columns(), members=members, sizes=sizes, pool=member_pool)
             model.write().overwrite().save(f"{model_dir}/pipeline")
+            _remember(spark, model_dir, model)
             stats.where(F.col("lob") == lob).write.mode("overwrite").parquet(f"{model_dir}/woe")
             meta = json.dumps({"features": feature_columns(), "sizes": sizes.as_dict(), "members": list(members)})
             spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").text(f"{model_dir}/_SUCCESS_MODEL")
         saved_stats = spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
         return FittedLob(lob, model_dir, model, saved_stats, rows.where(F.col("part") == "test"))
 
-    # LOBs and members are independent: fit them side by side so the small sequential
-    # jobs of one learner (boosting rounds, optimiser steps) overlap with the others'.
+    # Members are independent: fit them side by side so the small sequential jobs of one
+    # learner (boosting rounds, optimiser steps) overlap with the others'. LOBs can be fitted
+    # side by side too (``parallel_lobs``), at the cost of holding several forests at once.
     with ThreadPoolExecutor(max_workers=max(1, len(lobs) * len(members))) as member_pool:
         with ThreadPoolExecutor(max_workers=max(1, min(len(lobs), parallel_lobs))) as pool:
             return list(pool.map(fit_one, lobs))
@@ -159,7 +179,7 @@ def fit_lobs(
 
 def load_fitted(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, DataFrame]:
     """A saved model and the statistics saved beside it."""
-    return PipelineModel.load(f"{model_dir}/pipeline"), spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
+    return load_model(spark, model_dir), spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
 
 
 def _held_out_scores(fitted: Sequence[FittedLob]) -> DataFrame:
