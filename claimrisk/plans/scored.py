@@ -1,4 +1,4 @@
-"""Reports over the scored daily feed, for reviewers and monitoring."""
+"""Reports over the scored daily feed, for claim examiners and monitoring."""
 
 from __future__ import annotations
 
