@@ -289,12 +289,12 @@ def _enrich_job(map_name: str):
         return enrich_one(read_history(spark, tables_dir), read_table(spark, tables_dir, spec.table), map_name)
 
     job.__name__ = f"enrich_{map_name}_job"
-    job.__doc__ = f"Current history lines with their {spec_desc(map_name)} description."
+    job.__doc__ = f"Current history lines with their {_MAP_SUBJECTS[map_name]} description."
     return job
 
 
-def spec_desc(map_name: str) -> str:
-    return {"icd": "diagnosis", "cpt": "procedure", "drg": "diagnosis-group", "tos": "type-of-service", "pos": "place-of-service"}[map_name]
+# What each code map describes, for the lookup jobs' docstrings.
+_MAP_SUBJECTS = {"icd": "diagnosis", "cpt": "procedure", "drg": "diagnosis-group", "tos": "type-of-service", "pos": "place-of-service"}
 
 
 enrich_icd_job = _enrich_job("icd")
