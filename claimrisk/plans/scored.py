@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk import config
@@ -11,14 +11,16 @@ from claimrisk.operators.ranking import exact_rank
 from claimrisk.plans.models import score_daily_feed
 from claimrisk.sources.tables import read_feed
 
-_HIGH = F.col("Risk_Category") == config.HIGH_RISK
+
+def _high() -> Column:
+    return F.col("Risk_Category") == config.HIGH_RISK
 
 
 def high_risk_by_provider(scored: DataFrame) -> DataFrame:
     """Per LOB and servicing provider: distinct scored feed lines, High Risk lines and their share."""
     lines = scored.where(F.col("Risk_Category").isNotNull()).groupBy(
         "lob", "servicing_provider_id", "hc_claim_id", "seq", "received_at"
-    ).agg(F.max(_HIGH.cast("int")).alias("_high"))
+    ).agg(F.max(_high().cast("int")).alias("_high"))
     per = lines.groupBy("lob", "servicing_provider_id").agg(
         F.count(F.lit(1)).cast("long").alias("feed_lines"), F.sum("_high").cast("long").alias("high_risk_lines")
     )
@@ -32,7 +34,7 @@ def claim_level_risk(scored: DataFrame) -> DataFrame:
     per = rows.groupBy("feed_date", "hc_claim_id", "lob").agg(
         F.countDistinct(line).cast("long").alias("lines"),
         F.max("Final_Predictions").alias("max_score"),
-        F.countDistinct(F.when(_HIGH, line)).cast("long").alias("high_risk_lines"),
+        F.countDistinct(F.when(_high(), line)).cast("long").alias("high_risk_lines"),
     )
     ranked = exact_rank(per, ["feed_date", "lob"], [F.desc_nulls_last("max_score"), F.asc("hc_claim_id")], rank_col="_r")
     return ranked.withColumn("claim_rank", (F.col("_r") + 1).cast("long")).drop("_r")
@@ -45,7 +47,7 @@ def daily_score_summary(scored: DataFrame, feed: DataFrame) -> DataFrame:
         F.count("Final_Predictions").cast("long").alias("scored_rows"),
         F.avg("Final_Predictions").alias("mean_score"),
         F.max("Final_Predictions").alias("max_score"),
-        F.sum(_HIGH.cast("int")).cast("long").alias("high_risk_rows"),
+        F.sum(_high().cast("int")).cast("long").alias("high_risk_rows"),
     )
     cond = (feed_rows["feed_date"] == s["feed_date"]) & feed_rows["lob"].eqNullSafe(s["lob"])
     return feed_rows.join(s, cond, "left").select(
