@@ -13,9 +13,12 @@ from claimrisk.sources.tables import table_path
 
 SHINGLE_CHARS = 9
 SIMILARITY = 0.8
-#: A pair at the least similarity shares one of 10 bands of 3 with a chance of 0.999.
-BANDS = 10
-BAND_ROWS = 3
+#: MinHash values of a line, and bands of three of them. Every two values share one band at
+#: most, so a pair at the least similarity meets in some band nearly always.
+VALUES = 12
+BANDS = [(i, (i + 1) % VALUES, (i + 4) % VALUES) for i in range(0, VALUES)][:9]
+#: Up to so many lines to compare are looked up by a broadcast of their hashes (8 bytes each).
+BROADCAST_LINES = 2_000_000
 
 _EVERY_SHINGLE = f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
 #: Signatures use the shingles that start with one of these: about a quarter in European
@@ -29,7 +32,7 @@ def _signed(bits: int) -> int:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """MinHash bands of each distinct line: ``h`` and ``keys``, one number for each band."""
-    mixers = [_signed(random.Random(i).getrandbits(64)) for i in range(BANDS * BAND_ROWS)]
+    mixers = [_signed(random.Random(i).getrandbits(64)) for i in range(VALUES)]
     some = F.regexp_extract_all("line", F.lit(_SOME_SHINGLES), F.lit(1))
     shingles = lines.select("h", F.explode(F.when(F.size(some) > 0, some).otherwise(F.array("line"))).alias("s"))
     # The hash nearest to a random number, bit by bit, is a fair pick among all hashes.
@@ -37,7 +40,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
         F.min(F.shiftrightunsigned(F.col("v").bitwiseXOR(F.lit(m)), 33).cast("int")).alias(f"m{i}") for i, m in enumerate(mixers)
     ]
     mins = shingles.select("h", F.xxhash64("s").alias("v")).groupBy("h").agg(*picks)
-    keys = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
+    keys = [F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(BANDS)]
     return mins.select("h", F.array(*keys).alias("keys"))
 
 
@@ -53,15 +56,13 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     to its lines and stays connected through many centres.
     """
     bands = _signatures(lines).select("h", F.explode("keys").alias("key"))
-    centres = (
-        bands.groupBy("key")
-        .agg(F.min(F.struct(F.xxhash64("key", "h").alias("order"), "h")).alias("centre"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("key", F.col("centre.h").alias("b"))
-    )
-    pairs = bands.join(centres, "key").where("h <> b").select(F.col("h").alias("a"), "b").distinct().checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct()
-    texts = lines.join(needed, "h", "left_semi").groupBy("h").agg(F.max("line").alias("line"))
+    # Mixed with the band's key, the smallest hash is another line in each band.
+    centres = bands.groupBy("key").agg(F.min(F.col("h").bitwiseXOR(F.col("key"))).alias("centre"))
+    met = bands.join(centres, "key").select(F.col("h").alias("a"), F.col("centre").bitwiseXOR(F.col("key")).alias("b"))
+    pairs = met.where("a <> b").distinct().checkpoint()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct().checkpoint()
+    few = needed.count() <= BROADCAST_LINES
+    texts = lines.join(F.broadcast(needed) if few else needed, "h", "left_semi").groupBy("h").agg(F.max("line").alias("line"))
     sets = texts.select("h", _shingle_hashes("line").alias("set")).checkpoint()
     both = pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a").join(
         sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"
@@ -82,7 +83,7 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     ensure_checkpoint_dir(docs.sparkSession)
     lines = (
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-        .withColumn("line", F.trim(F.regexp_replace("line", r"^\s+|\s+$", "")))
+        .withColumn("line", F.btrim("line", F.lit(" \t\r\f\v")))
         .where("line <> ''")
         .withColumn("h", F.xxhash64("line"))
     )
