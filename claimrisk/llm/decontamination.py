@@ -6,7 +6,6 @@ import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimrisk.session import ensure_checkpoint_dir
 from claimrisk.sources.tables import table_path
 
 #: Hashed terms, and dimensions of the latent space.
@@ -32,15 +32,27 @@ LEAST_COSINE = 0.36
 #: Share of an item's words, and of its answer's, that a document must have in order.
 LEAST_COMMON = 0.6
 
-_TO_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_TO_BLANK = bytes.maketrans(string.punctuation.encode() + b"\t\n\v\f\r", b" " * (len(string.punctuation) + 5))
+#: Odd factors that tell apart the places of a byte in its word.
+_PLACES = np.random.default_rng(0).integers(1 << 62, size=64, dtype=np.uint64) | np.uint64(1)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").translate(_TO_BLANK).split()
+def plain(text: str | None) -> bytes:
+    """Lower-cased text with a blank for each punctuation mark and white space."""
+    return (text or "").lower().encode("utf-8", "replace").translate(_TO_BLANK)
 
 
-def terms_of(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.int32) & (TERMS - 1)
+def terms_of(text: bytes) -> np.ndarray:
+    """The hashed term of each word of a plain text, in order."""
+    raw = np.frombuffer(b" " + text, np.uint8)
+    inside = raw != 32
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    place = np.arange(starts[0], len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)))
+    mixed = raw[starts[0] :] * _PLACES[place & 63] * inside[starts[0] :]
+    sums = np.add.reduceat(mixed, starts - starts[0]) * np.uint64(0x9E3779B97F4A7C15)
+    return (sums >> np.uint64(40)).astype(np.int64) & (TERMS - 1)
 
 
 def passages(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -77,7 +89,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         seen = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen[np.unique(terms_of(words_of(text)))] += 1
+                seen[np.unique(terms_of(plain(text)))] += 1
                 seen[TERMS] += 1
         yield pd.DataFrame({"term": np.flatnonzero(seen), "n": seen[seen > 0]})
 
@@ -88,7 +100,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.where(rare, np.log((1 + seen[TERMS]) / (1 + seen[:TERMS])) + 1, 0).astype(np.float32)
 
 
-def fit_latent_space(docs: DataFrame, items: list[list[bytes]], idf: np.ndarray, seed: int = 0) -> np.ndarray:
+def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed: int = 0) -> np.ndarray:
     """Randomised singular value decomposition of TF-IDF passages: a row for each term.
 
     The passages of a sample of documents and the benchmark items are multiplied by a random
@@ -100,12 +112,12 @@ def fit_latent_space(docs: DataFrame, items: list[list[bytes]], idf: np.ndarray,
     sample = docs.where(draw < share).repartition(FIT_TASKS)
     start = np.random.default_rng(seed).standard_normal((TERMS, RANK)).astype(np.float32)
 
-    def back(texts: Iterable[list[bytes]], basis: np.ndarray) -> np.ndarray:
+    def back(texts: Iterable[bytes], basis: np.ndarray) -> np.ndarray:
         """Transposed passages times passages times the basis, with weights for rare terms."""
         total, half = np.zeros((TERMS, RANK), np.float32), PASSAGE // 2
         weighted = idf[:, None] * basis
-        for words in texts:
-            terms = terms_of(words)
+        for text in texts:
+            terms = terms_of(text)
             if not len(terms):
                 continue
             rows = passages(terms, weighted)
@@ -122,11 +134,11 @@ def fit_latent_space(docs: DataFrame, items: list[list[bytes]], idf: np.ndarray,
     for power in range(2):
 
         def part(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total = back((words_of(t) for batch in batches for t in batch["text"]), basis)
+            total = back((plain(t) for batch in batches for t in batch["text"]), basis)
             yield pd.DataFrame({"total": [total.tobytes()]})
 
         total = back(items, basis)
-        for row in sample.mapInPandas(part, "total binary").collect():
+        for row in sample.mapInPandas(part, "total binary").checkpoint().toLocalIterator():
             total += np.frombuffer(row[0], np.float32).reshape(TERMS, RANK)
         if not power:
             basis = np.linalg.qr(total)[0].astype(np.float32)
@@ -148,21 +160,24 @@ class _Item:
 def _items(benchmark: DataFrame, id_col: str) -> Iterator[_Item]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     for item_id, text, given in benchmark.select(id_col, "text", answer).where(F.col(id_col).isNotNull()).distinct().toLocalIterator():
-        words = words_of(text)
-        sentences = [w for w in map(words_of, (text or "").rstrip(string.punctuation + " ").split(".")) if w]
+        words = plain(text).split()
+        sentences = [w for w in (plain(t).split() for t in (text or "").rstrip(string.punctuation + " ").split(".")) if w]
         if words:
             distinct = frozenset(words)
-            yield _Item(item_id, words, words_of(given) or sentences[-1], distinct, len(words) - len(distinct))
+            yield _Item(item_id, words, plain(given).split() or sentences[-1], distinct, len(words) - len(distinct))
 
 
 def find_leaks(text: str | None, items: list[_Item], vectors: np.ndarray, owners: np.ndarray, latent: np.ndarray) -> list[tuple]:
     """``(item_id, cosine, common)`` of the items that a document contains."""
-    words = words_of(text)
-    if not words:
+    text = plain(text)
+    terms = terms_of(text)
+    if not len(terms):
         return []
-    near = _unit(passages(terms_of(words), latent)) @ vectors.T
+    near = _unit(passages(terms, latent)) @ vectors.T
+    places, pieces = np.nonzero(near >= LEAST_COSINE)
+    words = text.split() if len(places) else []
     best: dict[int, tuple] = {}
-    for place, piece in zip(*np.nonzero(near >= LEAST_COSINE), strict=True):
+    for place, piece in zip(places, pieces, strict=True):
         item = items[owners[piece]]
         size = len(item.words)
         first = max(0, place * (PASSAGE // 2) - size)
@@ -190,6 +205,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Null and blank texts contain nothing, and null or blank items are in nothing. Repeated
     rows are judged alike. Items without an id are left out. Empty tables give no rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, {item_col} {dict(benchmark.dtypes)[item_col]}, cosine double, common double"
     found = docs.sparkSession.createDataFrame([], schema)
@@ -202,10 +218,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _search(texts: DataFrame, items: list[_Item], idf: np.ndarray, schema: StructType) -> DataFrame:
-    latent = fit_latent_space(texts.select("text"), [i.words for i in items], idf)
+    latent = fit_latent_space(texts.select("text"), [b" ".join(i.words) for i in items], idf)
     step = 2 * PASSAGE
     pieces = [(n, item.words[at : at + step]) for n, item in enumerate(items) for at in range(0, len(item.words), step)]
-    vectors = _unit(np.stack([latent[terms_of(words)].sum(axis=0) for _, words in pieces]))
+    vectors = _unit(np.stack([latent[terms_of(b" ".join(words))].sum(axis=0) for _, words in pieces]))
     owners = np.array([n for n, _ in pieces])
     shared = texts.sparkSession.sparkContext.broadcast((items, vectors, owners, latent))  # at most ITEMS_PER_PASS items
 
