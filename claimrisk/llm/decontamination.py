@@ -176,14 +176,17 @@ def find_leaks(text: str | None, items: list[_Item], vectors: np.ndarray, owners
     near = _unit(passages(terms, latent)) @ vectors.T
     places, pieces = np.nonzero(near >= LEAST_COSINE)
     words = text.split() if len(places) else []
+    longest = max(len(item.words) for item in items)
     best: dict[int, tuple] = {}
+    seen, around = -1, set()
     for place, piece in zip(places, pieces, strict=True):
-        item = items[owners[piece]]
+        item, at = items[owners[piece]], place * (PASSAGE // 2)
         size = len(item.words)
-        first = max(0, place * (PASSAGE // 2) - size)
-        region = words[first : first + PASSAGE + 2 * size]
-        if len(item.distinct.intersection(region)) < LEAST_COMMON * size - item.repeats:
+        if place != seen:
+            seen, around = place, set(words[max(0, at - longest) : at + PASSAGE + longest])
+        if len(item.distinct & around) < LEAST_COMMON * size - item.repeats:
             continue  # too few of its words, in whatever order
+        region = words[max(0, at - size) : at + PASSAGE + size]
         common = common_words(item.words, region) / size
         if common < LEAST_COMMON or common_words(item.answer, region) < LEAST_COMMON * len(item.answer):
             continue
