@@ -99,7 +99,11 @@ def prepare(
     store: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run (or resume) preparation for ``lobs`` and return their stored training rows."""
+    """Run (or resume) preparation for ``lobs`` and return their stored training rows.
+
+    A LOB with ten rows or fewer is prepared too; its audit status says that it is small. A
+    LOB without rows is left out, also if the store has rows of an earlier run.
+    """
     ensure_checkpoint_dir(spark)
     layout = Layout(store_root(spark, store))
     run_id = run_id or f"prepare-{uuid.uuid4().hex[:12]}"
@@ -109,7 +113,7 @@ def prepare(
     def needs(stage: str) -> list[str]:
         return [lob for lob in lobs if resume[lob] is not None and order[resume[lob]] <= order[stage]]
 
-    failed: set[str] = set()
+    absent: set[str] = set()
 
     # Load: the history's rows per requested LOB, repeats included.
     history = read_history(spark, tables_dir)
@@ -120,12 +124,12 @@ def prepare(
         for lob in todo:
             n = int(counts.get(lob, 0))
             rows.append((workflow_id(run_id, lob), lob, "Load", status(n), n, None))
-            if status(n) != config.STATUS_PASSED:
-                failed.add(lob)
+            if not n:
+                absent.add(lob)
         append_audit(spark, layout.audit, rows)
 
     # Cleanse: all five maps or none.
-    todo = [lob for lob in needs("Cleanse") if lob not in failed]
+    todo = [lob for lob in needs("Cleanse") if lob not in absent]
     try:
         maps = read_maps(spark, tables_dir)
     except MapReadError as exc:
@@ -136,7 +140,7 @@ def prepare(
     map_sizes = map_row_counts(maps)
 
     # Transform: fit the statistics on enriched current lines and stage them.
-    todo = [lob for lob in needs("Transform") if lob not in failed]
+    todo = [lob for lob in needs("Transform") if lob not in absent]
     if todo:
         lines = enriched_lines(history.where(F.col("lob").isin(todo)), maps, map_sizes=map_sizes)
         stats = fit_woe(lines)
@@ -152,12 +156,12 @@ def prepare(
         for lob in todo:
             n = int(counts.get(lob, 0) or 0)
             rows.append((workflow_id(run_id, lob), lob, "Transform", status(n), n, None))
-            if status(n) != config.STATUS_PASSED:
-                failed.add(lob)
+            if not n:
+                absent.add(lob)
         append_audit(spark, layout.audit, rows)
 
     # Intake: encode with the staged statistics and publish both tables for these LOBs only.
-    todo = [lob for lob in needs("Intake") if lob not in failed]
+    todo = [lob for lob in needs("Intake") if lob not in absent]
     if todo:
         staged = read_partitioned(spark, layout.staged_woe(run_id), WOE_SCHEMA, ["lob"]).where(F.col("lob").isin(todo))
         # A checkpointed input keeps the fifteen encoding joins from carrying the filters'
@@ -171,7 +175,9 @@ def prepare(
 
     if not path_exists(spark, layout.training_set):
         return spark.createDataFrame([], TRAINING_SCHEMA)
-    return read_partitioned(spark, layout.training_set, TRAINING_SCHEMA, ["lob"]).where(F.col("lob").isin(list(lobs)))
+    return read_partitioned(spark, layout.training_set, TRAINING_SCHEMA, ["lob"]).where(
+        F.col("lob").isin([lob for lob in lobs if lob not in absent])
+    )
 
 
 def stored_woe(spark: SparkSession, store: str | None = None) -> DataFrame:
