@@ -24,8 +24,6 @@ PASSAGE = 32
 #: About so many documents are read to fit the latent space, in so many tasks.
 FIT_DOCS = 4_000
 FIT_TASKS = 8
-#: Terms that more than one in so many documents has say nothing about a passage.
-COMMON_TERM = 12
 #: Benchmark items compared in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 LEAST_COSINE = 0.36
@@ -58,11 +56,7 @@ def terms_of(text: bytes) -> np.ndarray:
 def passages(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Sums of the words' rows of ``weights`` over each passage of a document."""
     half = PASSAGE // 2
-    told = np.flatnonzero(weights[terms, 0])  # words that are too common have no weight
-    sums = np.zeros((-(-len(terms) // half), weights.shape[1]), np.float32)
-    if len(told):
-        blocks, first = np.unique(told // half, return_index=True)
-        sums[blocks] = np.add.reduceat(weights[terms[told]], first, axis=0)
+    sums = np.add.reduceat(weights[terms], np.arange(0, len(terms), half), axis=0)
     return sums[:-1] + sums[1:] if len(sums) > 1 else sums
 
 
@@ -83,7 +77,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Of each hashed term, the logarithm of how rare it is among all documents (common: 0)."""
+    """Of each hashed term, the logarithm of how rare it is among all documents, plus 1.
+
+    It is never 0: the words of a passage that very many documents contain must still tell it.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(TERMS + 1, np.int64)
@@ -96,8 +93,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     found = docs.mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(TERMS + 1)
     seen[found["term"]] = found["n"]
-    rare = seen[:TERMS] * COMMON_TERM <= max(seen[TERMS], COMMON_TERM)
-    return np.where(rare, np.log((1 + seen[TERMS]) / (1 + seen[:TERMS])) + 1, 0).astype(np.float32)
+    return (np.log((1 + seen[TERMS]) / (1 + seen[:TERMS])) + 1).astype(np.float32)
 
 
 def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -113,7 +109,7 @@ def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed:
     start = np.random.default_rng(seed).standard_normal((TERMS, RANK)).astype(np.float32)
 
     def back(texts: Iterable[bytes], basis: np.ndarray) -> np.ndarray:
-        """Transposed passages times passages times the basis, with weights for rare terms."""
+        """Transposed passages times passages times the basis, with weights for terms."""
         total, half = np.zeros((TERMS, RANK), np.float32), PASSAGE // 2
         weighted = idf[:, None] * basis
         for text in texts:

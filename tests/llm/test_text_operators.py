@@ -163,6 +163,13 @@ def test_leaks_are_found_also_reworded(spark):
     assert decontamination.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leaks_that_a_third_of_the_documents_contain(spark):
+    items = [(i, words(2000 + i, 30, "abcdefghijklmnop")) for i in range(3)]
+    docs = [(i, words(i, 100, "abcdefghijklmnop") + (" " + items[0][1] + " " if i % 3 == 0 else " ") + words(-i, 70, "abcdefghijklmnop")) for i in range(90)]
+    got = decontamination.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert rows(got, "doc_id", "item_id") == sorted(((i, 0) for i in range(0, 90, 3)), key=str)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     r = random.Random(3)
     for _ in range(50):
