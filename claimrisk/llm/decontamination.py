@@ -19,7 +19,8 @@ from claimrisk.sources.tables import table_path
 #: Hashed terms, and dimensions of the latent space.
 TERMS = 1 << 13
 RANK = 192
-#: Words of a passage; passages start every half of it.
+#: Words of the longest passages, which the latent space is fitted on. An item is compared with
+#: passages of the largest power of two that isn't over its length; they start every half of it.
 PASSAGE = 32
 #: About so many documents are read to fit the latent space, in so many tasks.
 FIT_DOCS = 4_000
@@ -53,11 +54,19 @@ def terms_of(text: bytes) -> np.ndarray:
     return (sums >> np.uint64(40)).astype(np.int64) & (TERMS - 1)
 
 
-def passages(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sums of the words' rows of ``weights`` over each passage of a document."""
-    half = PASSAGE // 2
-    sums = np.add.reduceat(weights[terms], np.arange(0, len(terms), half), axis=0)
-    return sums[:-1] + sums[1:] if len(sums) > 1 else sums
+def passages(terms: np.ndarray, weights: np.ndarray, least: int = PASSAGE) -> Iterator[tuple[int, np.ndarray]]:
+    """Sums of the words' rows of ``weights`` over each passage, for each size from ``least`` words to PASSAGE."""
+    if least == 1:
+        yield 1, weights[terms]
+    size = max(2, least)
+    halves = np.add.reduceat(weights[terms], np.arange(0, len(terms), size // 2), axis=0)
+    while True:
+        sums = halves[:-1] + halves[1:] if len(halves) > 1 else halves
+        yield size, sums
+        if size >= PASSAGE:
+            return
+        lone = halves[len(halves) // 2 * 2 :] if len(halves) > 1 else halves[:0]
+        size, halves = 2 * size, np.concatenate([sums[::2], lone])
 
 
 def common_words(item: list[bytes], text: Iterable[bytes]) -> int:
@@ -116,7 +125,7 @@ def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed:
             terms = terms_of(text)
             if not len(terms):
                 continue
-            rows = passages(terms, weighted)
+            ((_, rows),) = passages(terms, weighted)
             # A half passage takes part in up to two passages.
             halves = np.zeros((-(-len(terms) // half), RANK), np.float32)
             halves[: len(rows)] += rows
@@ -163,30 +172,51 @@ def _items(benchmark: DataFrame, id_col: str) -> Iterator[_Item]:
             yield _Item(item_id, words, plain(given).split() or sentences[-1], distinct, len(words) - len(distinct))
 
 
-def find_leaks(text: str | None, items: list[_Item], vectors: np.ndarray, owners: np.ndarray, latent: np.ndarray) -> list[tuple]:
+def item_vectors(items: list[_Item], latent: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each size of passages, the vectors to compare them with and the places of their items.
+
+    Items of over two passages are cut in pieces of two.
+    """
+    pieces: dict[int, list] = {}
+    for n, item in enumerate(items):
+        size = min(PASSAGE, 1 << len(item.words).bit_length() - 1)
+        for at in range(0, len(item.words), 2 * PASSAGE):
+            vector = latent[terms_of(b" ".join(item.words[at : at + 2 * PASSAGE]))].sum(axis=0)
+            pieces.setdefault(size, []).append((vector, n))
+    return {size: (_unit(np.stack([v for v, _ in found])), np.array([n for _, n in found])) for size, found in pieces.items()}
+
+
+def find_leaks(text: str | None, items: list[_Item], vectors: dict[int, tuple[np.ndarray, np.ndarray]], latent: np.ndarray) -> list[tuple]:
     """``(item_id, cosine, common)`` of the items that a document contains."""
     text = plain(text)
     terms = terms_of(text)
     if not len(terms):
         return []
-    near = _unit(passages(terms, latent)) @ vectors.T
-    places, pieces = np.nonzero(near >= LEAST_COSINE)
-    words = text.split() if len(places) else []
-    longest = max(len(item.words) for item in items)
+    words: list[bytes] = []
     best: dict[int, tuple] = {}
-    seen, around = -1, set()
-    for place, piece in zip(places, pieces, strict=True):
-        item, at = items[owners[piece]], place * (PASSAGE // 2)
-        size = len(item.words)
-        if place != seen:
-            seen, around = place, set(words[max(0, at - longest) : at + PASSAGE + longest])
-        if len(item.distinct & around) < LEAST_COMMON * size - item.repeats:
-            continue  # too few of its words, in whatever order
-        region = words[max(0, at - size) : at + PASSAGE + size]
-        common = common_words(item.words, region) / size
-        if common < LEAST_COMMON or common_words(item.answer, region) < LEAST_COMMON * len(item.answer):
+    for passage, sums in passages(terms, latent, min(vectors)):
+        if passage not in vectors:
+            continue
+        of_items, owners = vectors[passage]
+        near = _unit(sums) @ of_items.T
+        places, pieces = np.nonzero(near >= LEAST_COSINE)
+        if not len(places):
             continue
-        best[item.item_id] = max(best.get(item.item_id, (0.0, 0.0)), (common, float(near[place, piece])))
+        words = words or text.split()
+        longest = max(len(items[n].words) for n in set(owners[pieces].tolist()))
+        seen, around = -1, set()
+        for place, piece in zip(places.tolist(), pieces.tolist(), strict=True):
+            item, at = items[owners[piece]], place * max(1, passage // 2)
+            size = len(item.words)
+            if place != seen:
+                seen, around = place, set(words[max(0, at - longest) : at + passage + longest])
+            if len(item.distinct & around) < LEAST_COMMON * size - item.repeats:
+                continue  # too few of its words, in whatever order
+            region = words[max(0, at - size) : at + passage + size]
+            common = common_words(item.words, region) / size
+            if common < LEAST_COMMON or common_words(item.answer, region) < LEAST_COMMON * len(item.answer):
+                continue
+            best[item.item_id] = max(best.get(item.item_id, (0.0, 0.0)), (common, float(near[place, piece])))
     return [(k, cosine, common) for k, (common, cosine) in sorted(best.items())]
 
 
@@ -197,8 +227,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     sentence counts as its answer. Returns the two ids, ``cosine`` and ``common``, the share of
     the item's words that a passage has in the same order.
 
-    Every passage of every document is compared with every item in a latent space of TF-IDF
-    vectors; near ones must have LEAST_COMMON of the item's words, and of its answer's, in
+    Every passage of every document is compared with every item of about its length in a latent
+    space of TF-IDF vectors; near ones must have LEAST_COMMON of the item's words, and of its answer's, in
     order. Items go in blocks of ITEMS_PER_PASS, so memory doesn't grow with the benchmark.
 
     Null and blank texts contain nothing, and null or blank items are in nothing. Repeated
@@ -218,11 +248,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def _search(texts: DataFrame, items: list[_Item], idf: np.ndarray, schema: StructType) -> DataFrame:
     latent = fit_latent_space(texts.select("text"), [b" ".join(i.words) for i in items], idf)
-    step = 2 * PASSAGE
-    pieces = [(n, item.words[at : at + step]) for n, item in enumerate(items) for at in range(0, len(item.words), step)]
-    vectors = _unit(np.stack([latent[terms_of(b" ".join(words))].sum(axis=0) for _, words in pieces]))
-    owners = np.array([n for n, _ in pieces])
-    shared = texts.sparkSession.sparkContext.broadcast((items, vectors, owners, latent))  # at most ITEMS_PER_PASS items
+    shared = texts.sparkSession.sparkContext.broadcast((items, item_vectors(items, latent), latent))  # at most ITEMS_PER_PASS items
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

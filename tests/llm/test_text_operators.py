@@ -170,6 +170,30 @@ def test_leaks_that_a_third_of_the_documents_contain(spark):
     assert rows(got, "doc_id", "item_id") == sorted(((i, 0) for i in range(0, 90, 3)), key=str)
 
 
+def test_short_items_are_found_among_other_words(spark):
+    r = random.Random(6)
+    known = words(5, 1500, "abcdefghijklmnop").split()
+
+    def drawn(n):
+        return " ".join(known[int(len(known) * r.random() ** 3)] for _ in range(n))
+
+    items = [(i, drawn(4 + i % 5)) for i in range(40)]
+    docs = [(i, f"{drawn(90 + i)} {text} {drawn(90)}") for i, text in items] + [(i, drawn(200)) for i in range(100, 1100)]
+    got = decontamination.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= set(rows(got, "doc_id", "item_id"))
+
+
+def test_passages_are_sums_over_words():
+    r = random.Random(4)
+    weights = decontamination.np.eye(50)
+    for n in (1, 2, 3, 5, 16, 17, 31, 32, 33, 48, 49, 100):
+        terms = decontamination.np.array([r.randrange(50) for _ in range(n)])
+        for size, sums in decontamination.passages(terms, weights, 1):
+            half = max(1, size // 2)
+            starts = range(0, n if size == 1 else max(1, n - half), half)
+            assert sums.tolist() == [weights[terms[at : at + size]].sum(axis=0).tolist() for at in starts]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     r = random.Random(3)
     for _ in range(50):
