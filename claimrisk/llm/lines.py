@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ SIMILARITY = 0.8
 #: most, so a pair at the least similarity meets in some band nearly always.
 VALUES = 12
 BANDS = [(i, (i + 1) % VALUES, (i + 4) % VALUES) for i in range(0, VALUES)][:9]
+#: All lines that meet in a band are compared with one another if they are so many at most.
+FEW_LINES = 16
 #: Up to so many lines to compare are looked up by a broadcast of their hashes (8 bytes each).
 BROADCAST_LINES = 2_000_000
 
@@ -48,27 +51,45 @@ def _shingle_hashes(line: str) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_EVERY_SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
+def _buckets(members: DataFrame) -> DataFrame:
+    """Lines ``h`` that share a ``key`` with others, how many they are, and one of them as ``centre``."""
+    # Mixed with the key, the smallest hash is another line in each band.
+    centre = F.min(F.col("h").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("centre")
+    return members.join(members.groupBy("key").agg(F.count("h").alias("n"), centre).where("n > 1"), "key").checkpoint()
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the hashes of lines that share SIMILARITY of their shingles.
 
-    ``lines`` has ``h`` and ``line``. Lines that meet in a band are compared with one of them,
-    another one in each band, so a large group of similar lines gives links in proportion
-    to its lines and stays connected through many centres.
+    ``lines`` has ``h`` and ``line``. Few lines that meet in a band are all compared with one
+    another. Many are compared with one of them, another one in each band, so a large group of
+    similar lines gives links in proportion to its lines. Those unlike it are split by a further
+    MinHash value and compared again, until none are left: lines that share boilerplate
+    with many others still meet the few that they resemble.
     """
-    bands = _signatures(lines).select("h", F.explode("keys").alias("key"))
-    # Mixed with the band's key, the smallest hash is another line in each band.
-    centres = bands.groupBy("key").agg(F.min(F.col("h").bitwiseXOR(F.col("key"))).alias("centre"))
-    met = bands.join(centres, "key").select(F.col("h").alias("a"), F.col("centre").bitwiseXOR(F.col("key")).alias("b"))
-    pairs = met.where("a <> b").distinct().checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct().checkpoint()
+    members = _buckets(_signatures(lines).select("h", F.explode("keys").alias("key")))
+    needed = members.select("h").distinct().checkpoint()
     few = needed.count() <= BROADCAST_LINES
     texts = lines.join(F.broadcast(needed) if few else needed, "h", "left_semi").groupBy("h").agg(F.max("line").alias("line"))
     sets = texts.select("h", _shingle_hashes("line").alias("set")).checkpoint()
-    both = pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a").join(
-        sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"
-    )
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
+    # The hash nearest to a number that the lines of a bucket share.
+    further = F.array_min(F.transform("x", lambda v: v.bitwiseXOR(F.xxhash64("key"))))
+    links = []
+    while not members.isEmpty():
+        together = members.where(F.col("n") <= FEW_LINES).groupBy("key").agg(F.collect_list("h").alias("all"))
+        each = together.select(F.explode("all").alias("a"), "all").select("a", F.explode(F.filter("all", lambda h: h > F.col("a"))).alias("b"))
+        many = members.where((F.col("n") > FEW_LINES) & (F.col("h") != F.col("centre")))
+        pairs = each.distinct().withColumn("key", F.lit(None).cast("long")).union(many.select("h", "centre", "key"))
+        both = pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a").join(
+            sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"
+        )
+        alike = common >= SIMILARITY * (F.size("x") + F.size("y") - common)
+        judged = both.select("a", "b", alike.alias("alike"), F.when(F.col("key").isNotNull(), F.xxhash64("key", further)).alias("key"))
+        judged = judged.where("alike or key is not null").checkpoint()
+        links.append(judged.where("alike").select("a", "b"))
+        members = _buckets(judged.where("not alike").select(F.col("a").alias("h"), "key"))
+    return reduce(DataFrame.union, links) if links else needed.select(F.col("h").alias("a"), F.col("h").alias("b"))
 
 
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

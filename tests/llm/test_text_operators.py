@@ -217,6 +217,16 @@ def test_similar_lines_share_a_group(spark):
     assert left == {1: docs[0][1], 2: "\n" + line[5], 3: "short", 4: None, 5: ""}
 
 
+def test_lines_that_share_boilerplate_meet_their_copies(spark):
+    shared, data = words(1, 60), []
+    for i in range(300):
+        own = words(4000 + i, 30)
+        data += [(2 * i, f"{shared} {own}"), (2 * i + 1, f"{shared} {own} {words(-i - 1, 2)}")]
+    group = dict(rows(lines.line_groups(spark.createDataFrame(data, DOCS)), "doc_id", "group_id"))
+    assert [i for i in range(300) if group[2 * i] != group[2 * i + 1]] == []
+    assert len(set(group.values())) == 300
+
+
 def test_snapshots_give_way_to_longer_conversations(spark):
     said = [("user", "hi"), ("assistant", "hello <|end|>"), ("user", "more"), ("assistant", "sure")]
     logged = {1: said[:2], 2: said, 3: said, 4: said[:1] + [("assistant", "other")], 5: [("user", str(i)) for i in range(600)]}
