@@ -24,9 +24,6 @@ FEW_LINES = 16
 BROADCAST_LINES = 2_000_000
 
 _EVERY_SHINGLE = f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
-#: Signatures use the shingles that start with one of these: about a quarter in European
-#: languages and all in other scripts. Verification uses every shingle.
-_SOME_SHINGLES = f"(?s)(?=([enoEO0-9\\u0100-\\x{{10ffff}}].{{{SHINGLE_CHARS - 1}}}))"
 
 
 def _signed(bits: int) -> int:
@@ -36,8 +33,7 @@ def _signed(bits: int) -> int:
 def _signatures(lines: DataFrame) -> DataFrame:
     """MinHash bands of each distinct line: ``h`` and ``keys``, one number for each band."""
     mixers = [_signed(random.Random(i).getrandbits(64)) for i in range(VALUES)]
-    some = F.regexp_extract_all("line", F.lit(_SOME_SHINGLES), F.lit(1))
-    shingles = lines.select("h", F.explode(F.when(F.size(some) > 0, some).otherwise(F.array("line"))).alias("s"))
+    shingles = lines.select("h", F.explode(F.regexp_extract_all("line", F.lit(_EVERY_SHINGLE), F.lit(1))).alias("s"))
     # The hash nearest to a random number, bit by bit, is a fair pick among all hashes.
     picks = [
         F.min(F.shiftrightunsigned(F.col("v").bitwiseXOR(F.lit(m)), 33).cast("int")).alias(f"m{i}") for i, m in enumerate(mixers)

@@ -227,6 +227,12 @@ def test_lines_that_share_boilerplate_meet_their_copies(spark):
     assert len(set(group.values())) == 300
 
 
+def test_lines_of_any_letters_meet_their_copies(spark):
+    data = [(2 * i + k, words(5000 + i, 25, "abcdfghijk") + " tail" [: 4 * k]) for i in range(20) for k in (0, 1)]
+    group = dict(rows(lines.line_groups(spark.createDataFrame(data, DOCS)), "doc_id", "group_id"))
+    assert all(group[2 * i] == group[2 * i + 1] for i in range(20)) and len(set(group.values())) == 20
+
+
 def test_snapshots_give_way_to_longer_conversations(spark):
     said = [("user", "hi"), ("assistant", "hello <|end|>"), ("user", "more"), ("assistant", "sure")]
     logged = {1: said[:2], 2: said, 3: said, 4: said[:1] + [("assistant", "other")], 5: [("user", str(i)) for i in range(600)]}
