@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm.components import connected_components
-from claimrisk.session import ensure_checkpoint_dir
+from claimrisk.session import ensure_checkpoint_dir, new_run_folder
 from claimrisk.sources.tables import table_path
 
 SHINGLE_WORDS = 3
@@ -96,10 +96,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the smallest id of each group, and documents without an id."""
-    groups = near_duplicates(docs, id_col, **options)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti")
+    """Keep one row of each group: that with the smallest id, or any if none has an id.
+
+    The rows are stored with numbers first, as ids may be missing or repeated.
+    """
+    folder = new_run_folder(ensure_checkpoint_dir(docs.sparkSession), "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = docs.sparkSession.read.parquet(folder)
+    groups = near_duplicates(numbered, "_row", **options).join(numbered.select("_row", F.col(id_col).alias("id")), "_row")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "_row")
+    first = groups.groupBy("component_id").agg(F.min(place).alias("first")).select("first._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

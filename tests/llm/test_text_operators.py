@@ -60,6 +60,12 @@ def test_near_duplicates_match_all_pairs(spark):
         simhash.near_duplicates(docs, max_distance=3)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = (words(i, 60) for i in range(3))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (1, c), (3, c)], DOCS)
+    assert rows(simhash.drop_near_duplicates(docs), "doc_id", "text") == sorted([(1, a), (None, b), (1, c)], key=str)
+
+
 def test_shards_are_even_and_gapless(spark):
     r = random.Random(2)
     data = [(i if i % 50 else None, r.choice([1, 5, 400]), "old") for i in range(900)] + [(7, 5, "old")] * 30
