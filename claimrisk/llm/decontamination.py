@@ -22,9 +22,8 @@ RANK = 192
 #: Words of the longest passages, which the latent space is fitted on. An item is compared with
 #: passages of the largest power of two that isn't over its length; they start every half of it.
 PASSAGE = 32
-#: About so many documents are read to fit the latent space, in so many tasks.
-FIT_DOCS = 4_000
-FIT_TASKS = 8
+#: So many matrices are added up in one task while the latent space is fitted.
+FAN_IN = 8
 #: Benchmark items compared in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 LEAST_COSINE = 0.36
@@ -108,13 +107,12 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed: int = 0) -> np.ndarray:
     """Randomised singular value decomposition of TF-IDF passages: a row for each term.
 
-    The passages of a sample of documents and the benchmark items are multiplied by a random
-    matrix and back (one power iteration), in FIT_TASKS tasks that each return a matrix of
-    TERMS by RANK. The driver only adds these up and decomposes their sum.
+    The passages of all documents and the benchmark items are multiplied by a random matrix and
+    back (one power iteration), in two tasks a core at most that each return a matrix of TERMS
+    by RANK. These are added up in a tree; the driver only decomposes their sum.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
-    share = min(1.0, FIT_DOCS / max(1, docs.count()))
-    sample = docs.where(draw < share).repartition(FIT_TASKS)
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    texts = docs.coalesce(tasks)
     start = np.random.default_rng(seed).standard_normal((TERMS, RANK)).astype(np.float32)
 
     def back(texts: Iterable[bytes], basis: np.ndarray) -> np.ndarray:
@@ -135,6 +133,13 @@ def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed:
             total[used] += idf[used, None] * np.add.reduceat(halves[order // half], first, axis=0)
         return total
 
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(TERMS * RANK, np.float32)
+        for batch in batches:
+            for part in batch["total"]:
+                total += np.frombuffer(part, np.float32)
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
     basis = start
     for power in range(2):
 
@@ -143,7 +148,11 @@ def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed:
             yield pd.DataFrame({"total": [total.tobytes()]})
 
         total = back(items, basis)
-        for row in sample.mapInPandas(part, "total binary").checkpoint().toLocalIterator():
+        parts, left = texts.mapInPandas(part, "total binary"), tasks
+        while left > FAN_IN:
+            left = -(-left // FAN_IN)
+            parts = parts.repartition(left).mapInPandas(add, "total binary")
+        for row in parts.checkpoint().toLocalIterator():
             total += np.frombuffer(row[0], np.float32).reshape(TERMS, RANK)
         if not power:
             basis = np.linalg.qr(total)[0].astype(np.float32)
