@@ -1,24 +1,29 @@
 """A soft-voting ensemble of a random forest, boosted stumps and a small neural network.
 
-All three members are MLlib estimators inside one Pipeline, each writing its own
-probability column; a small Transformer averages their error probabilities. The assembled
+All three members are MLlib estimators, each writing its own probability column; a small
+Transformer averages their error probabilities. The assembled
 feature order is part of the saved pipeline (the VectorAssembler's input columns).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import add
 
 from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # MLlib's deepest allowed tree.
 MAX_TREE_DEPTH = 30
@@ -28,9 +33,18 @@ MEMBER_PROBABILITY = {"forest": "p_forest", "boosting": "p_boosting", "network":
 
 @dataclass(frozen=True)
 class LearnerSizes:
-    """Sizes of the three members; the defaults are the production configuration."""
+    """Sizes of the three members; the defaults are the production configuration.
 
+    ``fit_rows`` bounds the labelled rows that the members learn from; the statistics that encode
+    them always count every row. The forest grows in groups of ``forest_group`` trees, each on
+    its own draw of ``forest_group_rows`` of these rows. So neither the time of a fit nor the
+    trees held on the driver grow with the data.
+    """
+
+    fit_rows: int = 10_000
     forest_trees: int = 1000
+    forest_group: int = 100
+    forest_group_rows: int = 2_000
     forest_depth: int = MAX_TREE_DEPTH
     forest_seed: int = 42
     boosting_rounds: int = 1000
@@ -51,43 +65,41 @@ class LearnerSizes:
 
 
 class PositiveProbability(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Mean of the positive-class probability (element 1) of each input probability vector."""
+    """Weighted mean of error probabilities.
 
-    @keyword_only
-    def __init__(self, inputCols: list[str] | None = None, outputCol: str | None = None) -> None:
-        super().__init__()
-        kwargs = self._input_kwargs
-        self._set(**kwargs)
+    An input is a number, or a vector of class probabilities, of which element 1 counts.
+    """
+
+    weights = Param(Params._dummy(), "weights", "weight of each input column", TypeConverters.toListFloat)
 
     @keyword_only
-    def setParams(self, inputCols: list[str] | None = None, outputCol: str | None = None):
-        kwargs = self._input_kwargs
-        return self._set(**kwargs)
+    def __init__(self, inputCols: list[str] | None = None, outputCol: str | None = None, weights: list[float] | None = None) -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cols = self.getInputCols()
-        total = None
-        for c in cols:
-            p = vector_to_array(F.col(c)).getItem(1)
-            total = p if total is None else total + p
-        return dataset.withColumn(self.getOutputCol(), total / F.lit(float(len(cols))))
+        weights = self.getOrDefault(self.weights)
+        number = {f.name for f in dataset.schema if isinstance(f.dataType, DoubleType)}
+        of = [F.col(c) if c in number else vector_to_array(F.col(c)).getItem(1) for c in self.getInputCols()]
+        total = reduce(add, [p * F.lit(w) for p, w in zip(of, weights, strict=True)])
+        return dataset.withColumn(self.getOutputCol(), total / F.lit(sum(weights)))
 
 
-def _forest(sizes: LearnerSizes, label: str) -> RandomForestClassifier:
+def _forest(sizes: LearnerSizes, label: str, group: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=label,
-        numTrees=sizes.forest_trees,
+        numTrees=min(sizes.forest_group, sizes.forest_trees - group * sizes.forest_group),
         maxDepth=min(sizes.forest_depth, MAX_TREE_DEPTH),
         featureSubsetStrategy="sqrt",
         maxBins=sizes.max_bins,
-        seed=sizes.forest_seed,
+        seed=sizes.forest_seed + group,
         cacheNodeIds=sizes.forest_cache_node_ids,
         maxMemoryInMB=sizes.forest_memory_mb,
         checkpointInterval=10,
-        probabilityCol="_prob_forest",
-        rawPredictionCol="_raw_forest",
-        predictionCol="_pred_forest",
+        probabilityCol=f"_prob_forest_{group}",
+        rawPredictionCol=f"_raw_forest_{group}",
+        predictionCol=f"_pred_forest_{group}",
     )
 
 
@@ -106,9 +118,8 @@ def _boosting(sizes: LearnerSizes, label: str) -> GBTClassifier:
     return gbt.setProbabilityCol("_prob_boosting").setRawPredictionCol("_raw_boosting")
 
 
-def _network(sizes: LearnerSizes, label: str, n_features: int) -> list:
-    scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True)
-    mlp = MultilayerPerceptronClassifier(
+def _network(sizes: LearnerSizes, label: str, n_features: int) -> MultilayerPerceptronClassifier:
+    return MultilayerPerceptronClassifier(
         featuresCol="_scaled",
         labelCol=label,
         layers=[n_features, sizes.hidden_units, 2],
@@ -119,91 +130,75 @@ def _network(sizes: LearnerSizes, label: str, n_features: int) -> list:
         rawPredictionCol="_raw_network",
         predictionCol="_pred_network",
     )
-    return [scaler, mlp]
 
 
-def build_pipeline(
-    feature_cols: Sequence[str],
-    *,
-    label: str = "error",
-    members: Sequence[str] = ("forest", "boosting", "network"),
-    sizes: LearnerSizes = LearnerSizes(),
-) -> Pipeline:
-    """Assembler, the chosen members, and one probability column per member plus their mean.
+def assembler(feature_cols: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
+
 
-    Output columns: p_forest / p_boosting / p_network for the members present and ``p_vote``.
+def draw_fit_rows(train: DataFrame, feature_cols: Sequence[str], keys: Sequence[str], sizes: LearnerSizes, label: str = "error") -> DataFrame:
+    """At most ``sizes.fit_rows`` rows of ``train``: ``draw``, the feature vector and the label.
+
+    Rows are drawn in the order of a hash of their keys, so the same data give the same rows
+    however they are partitioned. Each task keeps its first rows, and only these are merged.
     """
-    stages: list = [VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")]
-    prob_cols = []
-    for m in members:
-        if m == "forest":
-            stages.append(_forest(sizes, label))
-        elif m == "boosting":
-            stages.append(_boosting(sizes, label))
-        elif m == "network":
-            stages.extend(_network(sizes, label, len(feature_cols)))
-        else:
-            raise ValueError(f"unknown member {m}")
-        prob_cols.append(f"_prob_{m}")
-        stages.append(PositiveProbability(inputCols=[f"_prob_{m}"], outputCol=MEMBER_PROBABILITY[m]))
-    stages.append(PositiveProbability(inputCols=prob_cols, outputCol="p_vote"))
-    return Pipeline(stages=stages)
-
-
-def fit_members_concurrently(
-    train: DataFrame,
+    vectors = assembler(feature_cols).transform(train.withColumn("draw", F.xxhash64(*keys)))
+    return vectors.select("draw", *keys, "features", label).orderBy("draw", *keys).limit(sizes.fit_rows)
+
+
+def fit_members(
+    rows: DataFrame,
     feature_cols: Sequence[str],
     *,
     label: str = "error",
     members: Sequence[str] = ("forest", "boosting", "network"),
     sizes: LearnerSizes = LearnerSizes(),
-    pool=None,
 ) -> PipelineModel:
-    """Fit the same pipeline as build_pipeline(...).fit(train), with the members fitted side by side.
+    """Fit the chosen members on drawn rows, side by side.
 
-    The members are independent estimators over the same assembled rows, so fitting them
-    concurrently gives the same models; Spark runs their jobs together on the free cores.
+    The model assembles the features, and gives one error probability for each member
+    (p_forest, p_boosting, p_network) and their mean, ``p_vote``. The members, and the groups of
+    trees of the forest, are independent estimators, so their small jobs share the free cores.
     """
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
-    vectors = assembler.transform(train).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit(member: str) -> list:
-        if member == "forest":
-            return [_forest(sizes, label).fit(vectors)]
-        if member == "boosting":
-            return [_boosting(sizes, label).fit(vectors)]
-        if member == "network":
-            return list(Pipeline(stages=_network(sizes, label, len(feature_cols))).fit(vectors).stages)
-        raise ValueError(f"unknown member {member}")
-
+    if unknown := set(members) - set(MEMBER_PROBABILITY):
+        raise ValueError(f"unknown members {sorted(unknown)}")
+    classes = {"ml_attr": {"type": "nominal", "name": label, "num_vals": 2}}
+    vectors = rows.select("draw", "features", F.col(label).cast("double").alias(label, metadata=classes))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    share = min(1.0, sizes.forest_group_rows / max(1, vectors.count()))
+    groups = range(-(-sizes.forest_trees // sizes.forest_group))
+
+    def grow(group: int) -> list:
+        drawn = F.pmod(F.xxhash64("draw", F.lit(group)), F.lit(1_000_000)) < int(share * 1_000_000)
+        return [_forest(sizes, label, group).fit(vectors.where(drawn))]
+
+    def boost() -> list:
+        return [_boosting(sizes, label).fit(vectors)]
+
+    def train_network() -> list:
+        scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True).fit(vectors)
+        return [scaler, _network(sizes, label, len(feature_cols)).fit(scaler.transform(vectors))]
+
+    jobs = {"boosting": [boost], "network": [train_network], "forest": [lambda g=g: grow(g) for g in groups]}
     try:
-        fitted = list(pool.map(fit, members)) if pool is not None else [fit(m) for m in members]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            # The longest first: boosting and the network take their steps one after another.
+            started = {m: [pool.submit(job) for job in jobs[m]] for m in jobs if m in members}
+            fitted = {m: [stage for job in of for stage in job.result()] for m, of in started.items()}
     finally:
         vectors.unpersist()
-    stages: list = [assembler]
-    for m, models in zip(members, fitted):
-        stages.extend(models)
-        stages.append(PositiveProbability(inputCols=[f"_prob_{m}"], outputCol=MEMBER_PROBABILITY[m]))
-    stages.append(PositiveProbability(inputCols=[f"_prob_{m}" for m in members], outputCol="p_vote"))
-    return PipelineModel(stages=stages)
+    stages: list = [assembler(feature_cols)]
+    for m in members:
+        votes = [f"_prob_forest_{g}" for g in groups] if m == "forest" else [f"_prob_{m}"]
+        weights = [float(s.getNumTrees) for s in fitted[m]] if m == "forest" else [1.0]
+        stages += [*fitted[m], PositiveProbability(inputCols=votes, outputCol=MEMBER_PROBABILITY[m], weights=weights)]
+    ones = [1.0] * len(members)
+    return PipelineModel(stages=[*stages, PositiveProbability(inputCols=[MEMBER_PROBABILITY[m] for m in members], outputCol="p_vote", weights=ones)])
 
 
 def member_model(model: PipelineModel, member: str) -> PipelineModel:
     """The assembler and one member's fitted stages, as a model of their own."""
-    keep = [model.stages[0]]
-    for stage in model.stages[1:]:
-        out_cols = []
-        for name in ("probabilityCol", "outputCol"):
-            if stage.hasParam(name) and stage.isDefined(stage.getParam(name)):
-                out_cols.append(stage.getOrDefault(stage.getParam(name)))
-        reads_features = stage.hasParam("inputCol") and stage.isDefined(stage.getParam("inputCol")) and stage.getOrDefault(stage.getParam("inputCol")) == "features"
-        if reads_features and member == "network":
-            keep.append(stage)
-        elif any(c in (f"_prob_{member}", MEMBER_PROBABILITY[member]) for c in out_cols):
-            keep.append(stage)
-    return PipelineModel(stages=keep)
-
-
-def feature_order(model) -> list[str]:
-    """The feature columns a fitted pipeline assembles, in order."""
-    return list(model.stages[0].getInputCols())
+    ends = [i for i, s in enumerate(model.stages) if isinstance(s, PositiveProbability)]
+    last = next(i for i in ends if model.stages[i].getOutputCol() == MEMBER_PROBABILITY[member])
+    first = max((i for i in ends if i < last), default=0) + 1
+    return PipelineModel(stages=[model.stages[0], *model.stages[first : last + 1]])

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from claimrisk import config
 from claimrisk.functions.columns import age_group, exact_lob, risk_category
-from claimrisk.ml.ensemble import LearnerSizes, fit_members_concurrently, member_model
+from claimrisk.ml.ensemble import LearnerSizes, draw_fit_rows, fit_members
 from claimrisk.operators.coverage import coverage_metrics, coverage_table
 from claimrisk.operators.current import current_lines, labelled
 from claimrisk.operators.enrich import enrich_for_scoring, enrich_for_training
@@ -39,11 +38,13 @@ from claimrisk.plans.catalog import require_production
 from claimrisk.plans.prepare import WOE_SCHEMA
 from claimrisk.session import ensure_checkpoint_dir, new_run_folder, store_root
 from claimrisk.sources.schemas import FEED_COLUMNS
-from claimrisk.sources.tables import read_catalog, read_feed, read_history, read_maps
+from claimrisk.sources.tables import read_catalog, read_feed, read_history, read_maps, table_path
 from claimrisk.sources.writers import path_exists, write_csv_snapshot, write_sorted
 
 MAP_COLUMNS = ("icd_map", "cpt_map", "drg_map", "tos_map", "pos_map")
 MEMBERS = ("forest", "boosting", "network")
+#: The learners take hundreds of small passes over the rows they learn from, so these lie in few tasks.
+FIT_ROWS_PER_TASK = 20_000
 INDEX_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -52,6 +53,7 @@ INDEX_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("creation_time", T.TimestampNTZType()),
+        T.StructField("tables_dir", T.StringType()),
     ]
 )
 METRICS_SCHEMA = T.StructType(
@@ -68,12 +70,13 @@ METRICS_SCHEMA = T.StructType(
 
 @dataclass
 class FittedLob:
-    """A LOB's fitted model, the statistics it was trained with, and its encoded held-out rows."""
+    """A LOB's fitted model, the statistics it was trained with, and its encoded rows."""
 
     lob: str
     model_dir: str
     model: PipelineModel
     stats: DataFrame
+    train_rows: DataFrame
     test_rows: DataFrame
 
 
@@ -142,7 +145,7 @@ def fit_lobs(
     members: Sequence[str] = MEMBERS,
     seed: int = 42,
     in_sample: bool = False,
-    parallel_lobs: int = 1,
+    parallel_lobs: int = 3,
     load: bool = True,
 ) -> list[FittedLob]:
     """Fit (or load an identical earlier fit of) one pipeline per LOB.
@@ -151,30 +154,36 @@ def fit_lobs(
     """
     ensure_checkpoint_dir(spark)
     stats, enc = encoded_parts(history.where(F.col("lob").isin(list(lobs))), maps, seed=seed, in_sample=in_sample)
+
     def fit_one(lob: str) -> FittedLob:
         rows = enc.where(F.col("lob") == lob)
         train = rows if in_sample else rows.where(F.col("part") == "train")
         n, h = _data_fingerprint(train)
         key = _fingerprint({"n": n, "h": h, "sizes": sizes.as_dict(), "members": list(members), "seed": seed, "in_sample": in_sample})
-        model_dir = f"{root}/models/{lob}/{key}"
+        model_dir = f"{root}/models/{lob}/version-{key}"
         if path_exists(spark, f"{model_dir}/_SUCCESS_MODEL"):
             model = load_model(spark, model_dir) if load else None
         else:
-            model = fit_members_concurrently(train, feature_columns(), members=members, sizes=sizes, pool=member_pool)
-            model.write().overwrite().save(f"{model_dir}/pipeline")
+            # Stored before fitting: each of the many small jobs then reads a file, not the whole plan above.
+            drawn = draw_fit_rows(train, feature_columns(), ("hc_claim_id", "seq", *MAP_COLUMNS), sizes)
+            drawn.write.mode("overwrite").parquet(f"{model_dir}/fit_rows")
+            fit_rows = spark.read.parquet(f"{model_dir}/fit_rows").coalesce(-(-sizes.fit_rows // FIT_ROWS_PER_TASK))
+            model = fit_members(fit_rows, feature_columns(), members=members, sizes=sizes)
             _remember(spark, model_dir, model)
-            stats.where(F.col("lob") == lob).write.mode("overwrite").parquet(f"{model_dir}/woe")
-            meta = json.dumps({"features": feature_columns(), "sizes": sizes.as_dict(), "members": list(members)})
-            spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").text(f"{model_dir}/_SUCCESS_MODEL")
+            save_model(model, stats.where(F.col("lob") == lob), model_dir, {"sizes": sizes.as_dict(), "members": list(members)})
         saved_stats = spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
-        return FittedLob(lob, model_dir, model, saved_stats, rows.where(F.col("part") == "test"))
+        return FittedLob(lob, model_dir, model, saved_stats, train, rows.where(F.col("part") == "test"))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(lobs), parallel_lobs))) as pool:
+        return list(pool.map(fit_one, lobs))
+
 
-    # Members are independent: fit them side by side so the small sequential jobs of one
-    # learner (boosting rounds, optimiser steps) overlap with the others'. LOBs can be fitted
-    # side by side too (``parallel_lobs``), at the cost of holding several forests at once.
-    with ThreadPoolExecutor(max_workers=max(1, len(lobs) * len(members))) as member_pool:
-        with ThreadPoolExecutor(max_workers=max(1, min(len(lobs), parallel_lobs))) as pool:
-            return list(pool.map(fit_one, lobs))
+def save_model(model: PipelineModel, stats: DataFrame, folder: str, about: dict) -> None:
+    """Save a fitted model, its statistics and its feature order; the marker is written last."""
+    model.write().overwrite().save(f"{folder}/pipeline")
+    stats.write.mode("overwrite").parquet(f"{folder}/woe")
+    meta = json.dumps({"features": model.stages[0].getInputCols(), **about})
+    stats.sparkSession.createDataFrame([(meta,)], "meta string").write.mode("overwrite").text(f"{folder}/_SUCCESS_MODEL")
 
 
 def load_fitted(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -197,13 +206,16 @@ def _coverage(scored: DataFrame, score: str) -> DataFrame:
     return coverage_table(scored, score=score, label="error", tie_keys=HELD_OUT_TIES, q=config.EVAL_TILES)
 
 
-def _register(spark: SparkSession, root: str, lob: str, version: int, stage: str, model_dir: str, run_id: str) -> None:
-    row = [(lob, version, stage, model_dir, run_id, dt.datetime.now())]
+def _register(spark: SparkSession, root: str, lob: str, version: int, stage: str, model_dir: str, run_id: str, tables_dir: str) -> None:
+    row = [(lob, version, stage, model_dir, run_id, dt.datetime.now(), tables_dir)]
     spark.createDataFrame(row, INDEX_SCHEMA).write.mode("append").parquet(f"{root}/model_index")
 
 
 def model_index(spark: SparkSession, root: str) -> DataFrame:
-    """Models this store holds: (name, version, current_stage, source=model folder, run_id, creation_time)."""
+    """Models this store holds, as in the catalog; ``source`` is the model's folder.
+
+    ``tables_dir`` says which tables a model was fitted on, as one store may serve several.
+    """
     path = f"{root}/model_index"
     if path_exists(spark, path):
         return spark.read.schema(INDEX_SCHEMA).parquet(path)
@@ -241,37 +253,23 @@ def train_ensemble(
     cov = _coverage(_held_out_scores(fitted), "p_vote").checkpoint(eager=True)
     if record:
         run_id = f"train-{uuid.uuid4().hex[:12]}"
-        catalog = None
-        try:
-            catalog = read_catalog(spark, tables_dir)
-        except Exception:  # a store without a catalog table starts at version 1
-            catalog = None
+        # Without a catalog table, versions start at 1.
+        catalog = read_catalog(spark, tables_dir) if path_exists(spark, table_path(tables_dir, "model_versions")) else None
         versions = _next_versions(spark, root, catalog, lobs)
         snap_root = new_run_folder(root, "training_snapshots")
         for f in fitted:
-            _register(spark, root, f.lob, versions[f.lob], "Staging", f.model_dir, run_id)
+            _register(spark, root, f.lob, versions[f.lob], "Staging", f.model_dir, run_id, tables_dir)
         metrics = coverage_metrics(cov).select(
             F.lit(run_id).alias("run_id"), "lob", "Q1_Coverage", "Q2_Coverage", "Q3_Coverage",
             F.localtimestamp().alias("recorded_at"),
         )
         metrics.write.mode("append").parquet(f"{root}/metrics")
-        write_training_snapshot(spark, history, maps, snap_root, lobs, seed=seed, in_sample=in_sample)
+        for f in fitted:
+            rows = f.train_rows.select("hc_claim_id", "seq", "lob", "error", *feature_columns())
+            write_csv_snapshot(rows, f"{snap_root}/lob={f.lob}")
     return cov
 
 
-def write_training_snapshot(
-    spark: SparkSession, history: DataFrame, maps: dict[str, DataFrame], folder: str, lobs: Sequence[str], *, seed: int, in_sample: bool
-) -> None:
-    """Training rows (key, flat features, label) as CSV with a header, one folder per LOB."""
-    _, enc = encoded_parts(history.where(F.col("lob").isin(list(lobs))), maps, seed=seed, in_sample=in_sample)
-    rows = enc if in_sample else enc.where(F.col("part") == "train")
-    for lob in lobs:
-        write_csv_snapshot(
-            rows.where(F.col("lob") == lob).select("hc_claim_id", "seq", "lob", "error", *feature_columns()),
-            f"{folder}/lob={lob}",
-        )
-
-
 def member_coverage(
     spark: SparkSession,
     tables_dir: str,
@@ -282,16 +280,10 @@ def member_coverage(
     sizes: LearnerSizes = LearnerSizes(),
     seed: int = 42,
 ) -> DataFrame:
-    """One member's held-out Q1-Q3 coverage per LOB, with the fitted member saved on its own.
-
-    Members are independent estimators with their own seeds, so the member fitted inside
-    the ensemble is the model fitting it alone on the same rows gives; it is taken from
-    the stored ensemble fit rather than fitted again.
-    """
+    """Fit one member alone and return its held-out Q1-Q3 coverage per LOB; the member is saved."""
     root = store_root(spark, store)
-    fitted = fit_lobs(spark, read_history(spark, tables_dir), read_maps(spark, tables_dir), lobs=lobs, root=root, sizes=sizes, seed=seed)
-    for f in fitted:
-        member_model(f.model, member).write().overwrite().save(f"{f.model_dir}/member_{member}")
+    history, maps = read_history(spark, tables_dir), read_maps(spark, tables_dir)
+    fitted = fit_lobs(spark, history, maps, lobs=lobs, root=root, sizes=sizes, members=(member,), seed=seed)
     scored = _held_out_scores(fitted)
     cov = _coverage(scored, f"p_{member}")
     per = cov.groupBy("lob").agg(F.sum("Quantile_count").alias("test_rows"), F.sum("Errors_Coverage").alias("test_errors"))
@@ -372,7 +364,7 @@ def production_models_for(
     prod = require_production(read_catalog(spark, tables_dir), lobs)
     index = {
         (r["name"], r["version"]): r["source"]
-        for r in model_index(spark, root).where(F.col("name").isin(list(lobs))).collect()
+        for r in model_index(spark, root).where(F.col("name").isin(list(lobs)) & (F.col("tables_dir") == tables_dir)).collect()
     }
     dirs: dict[str, str] = {}
     missing = [(lob, v) for lob, v, _ in prod if (lob, v) not in index]
@@ -389,7 +381,7 @@ def production_models_for(
         )
         run_id = f"deploy-{uuid.uuid4().hex[:12]}"
         for f, (lob, v) in zip(fitted, missing):
-            _register(spark, root, lob, v, "Production", f.model_dir, run_id)
+            _register(spark, root, lob, v, "Production", f.model_dir, run_id, tables_dir)
             index[(lob, v)] = f.model_dir
     for lob, v, _ in prod:
         if (lob, v) not in index:

@@ -85,6 +85,7 @@ TABLES: dict[str, T.StructType] = {
     "claim_history": CLAIM_HISTORY,
     "daily_feed": DAILY_FEED,
     "workflow_runs": WORKFLOW_RUNS,
+    "stopped_run": WORKFLOW_RUNS,
     "model_versions": MODEL_VERSIONS,
     "icd_map": ICD_MAP,
     "cpt_map": CPT_MAP,

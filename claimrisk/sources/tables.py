@@ -68,6 +68,10 @@ def read_workflow_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "workflow_runs")
 
 
+def read_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stopped_run")
+
+
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_versions")
 

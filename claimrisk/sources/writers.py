@@ -83,6 +83,11 @@ def append_audit(spark: SparkSession, audit_path: str, rows) -> DataFrame:
     return df
 
 
+def log_again(rows: DataFrame, audit_path: str) -> None:
+    """Append status rows that were logged elsewhere, as they are, repeats dropped."""
+    rows.select(*AUDIT.fieldNames()).distinct().write.mode("append").parquet(audit_path)
+
+
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The audit log, or an empty frame when nothing was logged yet."""
     if path_exists(spark, audit_path):

@@ -10,11 +10,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from claimrisk.ml.ensemble import LearnerSizes
-from claimrisk.plans.models import fit_lobs, held_out_votes, score_daily_feed
+from claimrisk.ml.ensemble import LearnerSizes, draw_fit_rows, fit_members
+from claimrisk.operators.woe import feature_columns
+from claimrisk.plans.models import MAP_COLUMNS, fit_lobs, held_out_votes, score_daily_feed
 from claimrisk.sources.tables import read_history, read_maps
 
-SMALL = LearnerSizes(forest_trees=10, forest_depth=5, boosting_rounds=5, network_iterations=20)
+SMALL = LearnerSizes(forest_trees=10, forest_group=4, forest_depth=5, boosting_rounds=5, network_iterations=20)
 
 
 @pytest.fixture(scope="module")
@@ -66,15 +67,22 @@ def test_scoring_flags_top_three_tenths(spark, small_tables, fitted):
     assert out.where(~F.col("lob").isin("Commercial", "Medicare") | F.col("lob").isNull()).where(F.col("Risk_Category").isNotNull()).count() == 0
 
 
-def test_member_model_scores_like_the_ensemble_member(spark, fitted):
-    from claimrisk.ml.ensemble import member_model
-
+def test_member_fitted_alone_scores_like_the_ensemble_member(spark, fitted):
     _, fits = fitted
     f = fits[0]
+    rows = spark.read.parquet(f"{f.model_dir}/fit_rows")
     for member in ("forest", "boosting", "network"):
-        alone = member_model(f.model, member).transform(f.test_rows).select(F.col(f"p_{member}").alias("p")).collect()
-        inside = f.model.transform(f.test_rows).select(F.col(f"p_{member}").alias("p")).collect()
-        assert sorted(r["p"] for r in alone) == sorted(r["p"] for r in inside)
+        alone = fit_members(rows, feature_columns(), members=(member,), sizes=SMALL).transform(f.test_rows).select("p_vote").collect()
+        inside = f.model.transform(f.test_rows).select(f"p_{member}").collect()
+        assert sorted(r[0] for r in alone) == sorted(r[0] for r in inside)
+
+
+def test_rows_to_fit_on_are_bounded_and_do_not_depend_on_partitions(spark, fitted):
+    _, fits = fitted
+    few = LearnerSizes(fit_rows=50)
+    keys = ("hc_claim_id", "seq", *MAP_COLUMNS)
+    drawn = [draw_fit_rows(r, feature_columns(), keys, few).collect() for r in (fits[0].train_rows, fits[0].train_rows.repartition(5))]
+    assert len(drawn[0]) == 50 and drawn[0] == drawn[1]
 
 
 def test_saved_model_scores_the_feed_identically(spark, small_tables, fitted):
@@ -83,7 +91,7 @@ def test_saved_model_scores_the_feed_identically(spark, small_tables, fitted):
     root, _ = fitted
     out = model_save_load(spark, small_tables, lobs=["Commercial", "Medicare"], store=root, sizes=SMALL)
     assert out.count() > 0
-    assert out.where(F.col("score_before") != F.col("score_after")).count() == 0
+    assert out.where(~F.col("score_before").eqNullSafe(F.col("score_after"))).count() == 0
 
 
 def test_stream_scores_equal_batch_scores(spark, small_tables, fitted):
