@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.llm.components import connected_components
-from claimrisk.session import ensure_checkpoint_dir
+from claimrisk.session import ensure_checkpoint_dir, new_run_folder
 from claimrisk.sources.tables import table_path
 
 SHINGLE_CHARS = 9
@@ -66,8 +66,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     members = _buckets(_signatures(lines).select("h", F.explode("keys").alias("key")))
     needed = members.select("h").distinct().checkpoint()
     few = needed.count() <= BROADCAST_LINES
-    texts = lines.join(F.broadcast(needed) if few else needed, "h", "left_semi").groupBy("h").agg(F.max("line").alias("line"))
-    sets = texts.select("h", _shingle_hashes("line").alias("set")).checkpoint()
+    # Texts travel to the comparisons, not their shingles: those take eight bytes a character.
+    texts = lines.join(F.broadcast(needed) if few else needed, "h", "left_semi").groupBy("h").agg(F.max("line").alias("line")).checkpoint()
     common = F.size(F.array_intersect("x", "y"))
     # The hash nearest to a number that the lines of a bucket share.
     further = F.array_min(F.transform("x", lambda v: v.bitwiseXOR(F.xxhash64("key"))))
@@ -77,9 +77,10 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         each = together.select(F.explode("all").alias("a"), "all").select("a", F.explode(F.filter("all", lambda h: h > F.col("a"))).alias("b"))
         many = members.where((F.col("n") > FEW_LINES) & (F.col("h") != F.col("centre")))
         pairs = each.distinct().withColumn("key", F.lit(None).cast("long")).union(many.select("h", "centre", "key"))
-        both = pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a").join(
-            sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"
+        both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("of_a")), "a").join(
+            texts.select(F.col("h").alias("b"), F.col("line").alias("of_b")), "b"
         )
+        both = both.select("a", "b", "key", _shingle_hashes("of_a").alias("x"), _shingle_hashes("of_b").alias("y"))
         alike = common >= SIMILARITY * (F.size("x") + F.size("y") - common)
         judged = both.select("a", "b", alike.alias("alike"), F.when(F.col("key").isNotNull(), F.xxhash64("key", further)).alias("key"))
         judged = judged.where("alike or key is not null").checkpoint()
@@ -115,12 +116,17 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Take the lines that another one stands for out of every document's text."""
-    repeated = (
-        line_groups(docs, id_col, text).where(~F.col("kept")).groupBy(id_col).agg(F.collect_set("line").alias("_gone"))
-    )
+    """Take the lines that another one stands for out of every document's text.
+
+    Lines are taken out by row, so of repeated rows the first keeps its text. For that the rows
+    are stored with numbers; ids may be missing or repeated.
+    """
+    folder = new_run_folder(ensure_checkpoint_dir(docs.sparkSession), "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = docs.sparkSession.read.parquet(folder)
+    repeated = line_groups(numbered, "_row", text).where(~F.col("kept")).groupBy("_row").agg(F.collect_set("line").alias("_gone"))
     left = F.filter(F.split(text, "\n"), lambda _, i: ~F.coalesce(F.array_contains("_gone", i), F.lit(False)))
-    return docs.join(repeated, id_col, "left").withColumn(text, F.array_join(left, "\n")).select(*docs.columns)
+    return numbered.join(repeated, "_row", "left").withColumn(text, F.array_join(left, "\n")).select(*docs.columns)
 
 
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
