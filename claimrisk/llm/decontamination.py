@@ -6,6 +6,7 @@ import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -13,17 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimrisk.llm.batches import limit_batches
 from claimrisk.session import ensure_checkpoint_dir
 from claimrisk.sources.tables import table_path
 
 #: Hashed terms, and dimensions of the latent space.
 TERMS = 1 << 13
-RANK = 192
+RANK = 96
 #: Words of the longest passages, which the latent space is fitted on. An item is compared with
 #: passages of the largest power of two that isn't over its length; they start every half of it.
 PASSAGE = 32
-#: So many matrices are added up in one task while the latent space is fitted.
-FAN_IN = 8
+#: So many matrices are added up in one task while the latent space is fitted, and so many
+#: partitions of the documents give one, if there are enough for all cores.
+FAN_IN, PARTITIONS_A_MATRIX = 8, 16
+#: Bytes of text hashed, and words of it summed or compared, at once.
+STRETCH, WORDS = 1 << 20, 1 << 16
 #: Benchmark items compared in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 LEAST_COSINE = 0.36
@@ -31,9 +36,6 @@ LEAST_COSINE = 0.36
 LEAST_COMMON = 0.6
 
 _TO_BLANK = bytes.maketrans(string.punctuation.encode() + b"\t\n\v\f\r", b" " * (len(string.punctuation) + 5))
-#: Odd factors that tell apart the places of a byte in its word.
-_PLACES = np.random.default_rng(0).integers(1 << 62, size=64, dtype=np.uint64) | np.uint64(1)
-
 
 def plain(text: str | None) -> bytes:
     """Lower-cased text with a blank for each punctuation mark and white space."""
@@ -42,15 +44,22 @@ def plain(text: str | None) -> bytes:
 
 def terms_of(text: bytes) -> np.ndarray:
     """The hashed term of each word of a plain text, in order."""
-    raw = np.frombuffer(b" " + text, np.uint8)
-    inside = raw != 32
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
-    if not len(starts):
-        return np.zeros(0, np.int64)
-    place = np.arange(starts[0], len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)))
-    mixed = raw[starts[0] :] * _PLACES[place & 63] * inside[starts[0] :]
-    sums = np.add.reduceat(mixed, starts - starts[0]) * np.uint64(0x9E3779B97F4A7C15)
-    return (sums >> np.uint64(40)).astype(np.int64) & (TERMS - 1)
+    parts, at = [np.zeros(0, np.int64)], 0
+    while at < len(text):
+        end = text.find(b" ", at + STRETCH)
+        end = len(text) if end < 0 else end
+        parts.append(np.fromiter(map(crc32, text[at:end].split()), np.int64))
+        at = end
+    return np.concatenate(parts) & TERMS - 1
+
+
+def sums(terms: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
+    """Sums of the terms' rows of ``weights`` over stretches of ``step`` words."""
+    total = weights[terms[::step]]
+    for place in range(1, step):
+        rows = weights[terms[place::step]]
+        total[: len(rows)] += rows
+    return total
 
 
 def passages(terms: np.ndarray, weights: np.ndarray, least: int = PASSAGE) -> Iterator[tuple[int, np.ndarray]]:
@@ -58,14 +67,14 @@ def passages(terms: np.ndarray, weights: np.ndarray, least: int = PASSAGE) -> It
     if least == 1:
         yield 1, weights[terms]
     size = max(2, least)
-    halves = np.add.reduceat(weights[terms], np.arange(0, len(terms), size // 2), axis=0)
+    halves = sums(terms, weights, size // 2)
     while True:
-        sums = halves[:-1] + halves[1:] if len(halves) > 1 else halves
-        yield size, sums
+        whole = halves[:-1] + halves[1:] if len(halves) > 1 else halves
+        yield size, whole
         if size >= PASSAGE:
             return
         lone = halves[len(halves) // 2 * 2 :] if len(halves) > 1 else halves[:0]
-        size, halves = 2 * size, np.concatenate([sums[::2], lone])
+        size, halves = 2 * size, np.concatenate([whole[::2], lone])
 
 
 def common_words(item: list[bytes], text: Iterable[bytes]) -> int:
@@ -104,62 +113,65 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (np.log((1 + seen[TERMS]) / (1 + seen[:TERMS])) + 1).astype(np.float32)
 
 
-def fit_latent_space(docs: DataFrame, items: list[bytes], idf: np.ndarray, seed: int = 0) -> np.ndarray:
+def fit_latent_space(texts: DataFrame, idf: np.ndarray, seed: int = 0) -> np.ndarray:
     """Randomised singular value decomposition of TF-IDF passages: a row for each term.
 
-    The passages of all documents and the benchmark items are multiplied by a random matrix and
-    back (one power iteration), in two tasks a core at most that each return a matrix of TERMS
-    by RANK. These are added up in a tree; the driver only decomposes their sum.
+    One pass multiplies the passages of all texts by a random matrix and back. Each task returns a
+    matrix of TERMS by RANK. These are added up in a tree, and the driver only decomposes their sum
+    (the Nystroem method, as passages times their transpose have no negative eigenvalues).
     """
-    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    texts = docs.coalesce(tasks)
-    start = np.random.default_rng(seed).standard_normal((TERMS, RANK)).astype(np.float32)
-
-    def back(texts: Iterable[bytes], basis: np.ndarray) -> np.ndarray:
-        """Transposed passages times passages times the basis, with weights for terms."""
-        total, half = np.zeros((TERMS, RANK), np.float32), PASSAGE // 2
-        weighted = idf[:, None] * basis
-        for text in texts:
-            terms = terms_of(text)
-            if not len(terms):
-                continue
-            ((_, rows),) = passages(terms, weighted)
-            # A half passage takes part in up to two passages.
-            halves = np.zeros((-(-len(terms) // half), RANK), np.float32)
-            halves[: len(rows)] += rows
-            halves[1:] += rows[: len(halves) - 1] if len(halves) > 1 else 0
-            order = np.argsort(terms, kind="stable")
-            used, first = np.unique(terms[order], return_index=True)
-            total[used] += idf[used, None] * np.add.reduceat(halves[order // half], first, axis=0)
-        return total
+    spark, half = texts.sparkSession, PASSAGE // 2
+    partitions = texts.rdd.getNumPartitions()
+    left = min(partitions, max(2 * spark.sparkContext.defaultParallelism, partitions // PARTITIONS_A_MATRIX))
+    start = np.linalg.qr(np.random.default_rng(seed).standard_normal((TERMS, RANK)))[0]
+    # One more term, of no weight, fills up the last passage of a text and parts it from the next text.
+    weighted = np.vstack([idf[:, None] * start, np.zeros(RANK)]).astype(np.float32)
+
+    def back(terms: np.ndarray) -> np.ndarray:
+        """Transposed passages times passages times the random matrix, without the terms' weights."""
+        halves = sums(terms, weighted, half)
+        # A half belongs to two passages: with the half before it and with that after it.
+        around = np.pad(halves, ((1, 1), (0, 0)))
+        both = (2 * halves + around[:-2] + around[2:]).T
+        return np.stack([np.bincount(terms, np.repeat(column, half), TERMS + 1)[:TERMS] for column in both], axis=1)
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, held, size = np.zeros((TERMS, RANK)), [], 0
+        for terms in (terms_of(plain(text)) for batch in batches for text in batch["text"]):
+            for at in range(0, len(terms), WORDS):
+                some = terms[at : at + WORDS]
+                held.append(np.pad(some, (0, half + -len(some) % half), constant_values=TERMS))
+                size += len(held[-1])
+                if size >= WORDS:
+                    total += back(np.concatenate(held))
+                    held, size = [], 0
+        if held:
+            total += back(np.concatenate(held))
+        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(TERMS * RANK, np.float32)
         for batch in batches:
-            for part in batch["total"]:
-                total += np.frombuffer(part, np.float32)
+            for one in batch["total"]:
+                total += np.frombuffer(one, np.float32)
         yield pd.DataFrame({"total": [total.tobytes()]})
 
-    basis = start
-    for power in range(2):
-
-        def part(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total = back((plain(t) for batch in batches for t in batch["text"]), basis)
-            yield pd.DataFrame({"total": [total.tobytes()]})
-
-        total = back(items, basis)
-        parts, left = texts.mapInPandas(part, "total binary"), tasks
-        while left > FAN_IN:
-            left = -(-left // FAN_IN)
-            parts = parts.repartition(left).mapInPandas(add, "total binary")
-        for row in parts.checkpoint().toLocalIterator():
-            total += np.frombuffer(row[0], np.float32).reshape(TERMS, RANK)
-        if not power:
-            basis = np.linalg.qr(total)[0].astype(np.float32)
-    squares, turn = np.linalg.eigh(basis.T @ total)
-    kept = squares > 1e-6 * squares.max()
+    parts = texts.coalesce(left).mapInPandas(part, "total binary")
+    while left > FAN_IN:
+        left = -(-left // FAN_IN)
+        parts = parts.repartition(left).mapInPandas(add, "total binary")
+    total = np.zeros((TERMS, RANK))
+    for row in parts.checkpoint().toLocalIterator():
+        total += np.frombuffer(row[0], np.float32).reshape(TERMS, RANK)
+    total *= idf[:, None]
+    shift = 1e-6 * np.linalg.norm(total) + 1e-12  # keeps the small matrix positive definite
+    total += shift * start
+    small = start.T @ total
+    root = np.linalg.cholesky((small + small.T) / 2 + shift * np.eye(RANK))
+    terms, values, _ = np.linalg.svd(np.linalg.solve(root, total.T).T, full_matrices=False)
+    kept = values > 1e-3 * values[0]
     # Divided by the singular values, so that common subjects don't make all passages alike.
-    return (idf[:, None] * (basis @ turn[:, kept]) / np.sqrt(squares[kept])).astype(np.float32)
+    return (idf[:, None] * terms[:, kept] / values[kept]).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -199,15 +211,15 @@ def find_leaks(text: str | None, items: list[_Item], vectors: dict[int, tuple[np
     """``(item_id, cosine, common)`` of the items that a document contains."""
     text = plain(text)
     terms = terms_of(text)
-    if not len(terms):
-        return []
     words: list[bytes] = []
     best: dict[int, tuple] = {}
-    for passage, sums in passages(terms, latent, min(vectors)):
+    # Stretches overlap by a passage, so that none is missed.
+    stretches = ((at, terms[at : at + WORDS + PASSAGE]) for at in range(0, len(terms), WORDS))
+    for start, passage, sums_of in ((at, *found) for at, some in stretches for found in passages(some, latent, min(vectors))):
         if passage not in vectors:
             continue
         of_items, owners = vectors[passage]
-        near = _unit(sums) @ of_items.T
+        near = _unit(sums_of) @ of_items.T
         places, pieces = np.nonzero(near >= LEAST_COSINE)
         if not len(places):
             continue
@@ -215,7 +227,7 @@ def find_leaks(text: str | None, items: list[_Item], vectors: dict[int, tuple[np
         longest = max(len(items[n].words) for n in set(owners[pieces].tolist()))
         seen, around = -1, set()
         for place, piece in zip(places.tolist(), pieces.tolist(), strict=True):
-            item, at = items[owners[piece]], place * max(1, passage // 2)
+            item, at = items[owners[piece]], start + place * max(1, passage // 2)
             size = len(item.words)
             if place != seen:
                 seen, around = place, set(words[max(0, at - longest) : at + passage + longest])
@@ -244,19 +256,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     rows are judged alike. Items without an id are left out. Empty tables give no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, {item_col} {dict(benchmark.dtypes)[item_col]}, cosine double, common double"
     found = docs.sparkSession.createDataFrame([], schema)
-    known = _items(benchmark, item_col)
-    idf = None
+    known, latent = _items(benchmark, item_col), None
     while block := list(islice(known, ITEMS_PER_PASS)):
-        idf = inverse_frequencies(texts.select("text")) if idf is None else idf
-        found = found.union(_search(texts, block, idf, found.schema))
+        if latent is None:
+            every = texts.select("text").union(benchmark.select(F.col("text").cast("string")))
+            latent = fit_latent_space(every, inverse_frequencies(every))
+        found = found.union(_search(texts, block, latent, found.schema))
     return found
 
 
-def _search(texts: DataFrame, items: list[_Item], idf: np.ndarray, schema: StructType) -> DataFrame:
-    latent = fit_latent_space(texts.select("text"), [b" ".join(i.words) for i in items], idf)
+def _search(texts: DataFrame, items: list[_Item], latent: np.ndarray, schema: StructType) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast((items, item_vectors(items, latent), latent))  # at most ITEMS_PER_PASS items
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
