@@ -207,10 +207,23 @@ def item_vectors(items: list[_Item], latent: np.ndarray) -> dict[int, tuple[np.n
     return {size: (_unit(np.stack([v for v, _ in found])), np.array([n for _, n in found])) for size, found in pieces.items()}
 
 
-def find_leaks(text: str | None, items: list[_Item], vectors: dict[int, tuple[np.ndarray, np.ndarray]], latent: np.ndarray) -> list[tuple]:
+def least_words(items: list[_Item]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of the items' distinct words, where each item's start, and how many of them a document needs."""
+    starts = np.cumsum([0] + [len(i.distinct) for i in items[:-1]])
+    needed = np.array([LEAST_COMMON * len(i.words) - i.repeats for i in items])
+    return terms_of(b" ".join(w for i in items for w in i.distinct)), starts, needed
+
+
+def find_leaks(
+    text: str | None, items: list[_Item], vectors: dict[int, tuple[np.ndarray, np.ndarray]], least: tuple, latent: np.ndarray
+) -> list[tuple]:
     """``(item_id, cosine, common)`` of the items that a document contains."""
     text = plain(text)
     terms = terms_of(text)
+    present = np.zeros(TERMS, np.int64)
+    present[terms] = 1
+    of_words, starts, needed = least
+    possible = np.add.reduceat(present[of_words], starts) >= needed  # whatever the places of the words
     words: list[bytes] = []
     best: dict[int, tuple] = {}
     # Stretches overlap by a passage, so that none is missed.
@@ -219,6 +232,7 @@ def find_leaks(text: str | None, items: list[_Item], vectors: dict[int, tuple[np
         if passage not in vectors:
             continue
         of_items, owners = vectors[passage]
+        owners, of_items = owners[possible[owners]], of_items[possible[owners]]
         near = _unit(sums_of) @ of_items.T
         places, pieces = np.nonzero(near >= LEAST_COSINE)
         if not len(places):
@@ -270,7 +284,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _search(texts: DataFrame, items: list[_Item], latent: np.ndarray, schema: StructType) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((items, item_vectors(items, latent), latent))  # at most ITEMS_PER_PASS items
+    shared = texts.sparkSession.sparkContext.broadcast((items, item_vectors(items, latent), least_words(items), latent))  # at most ITEMS_PER_PASS items
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
