@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimrisk import config
@@ -16,15 +16,40 @@ def _high() -> Column:
     return F.col("Risk_Category") == config.HIGH_RISK
 
 
+def _provider_lines(scored: DataFrame) -> DataFrame:
+    """Distinct scored feed lines with their provider; a line is High Risk if any of its rows is."""
+    keys = ("lob", "servicing_provider_id", "feed_date", *config.FEED_ROW_KEY)
+    return scored.where(F.col("Risk_Category").isNotNull()).groupBy(*keys).agg(F.max(_high().cast("int")).alias("_high"))
+
+
+def _provider_shares(scored: DataFrame, *by: str) -> DataFrame:
+    counts = F.count("_high").cast("long").alias("feed_lines"), F.sum("_high").cast("long").alias("high_risk_lines")
+    return _provider_lines(scored).groupBy(*by).agg(*counts).withColumn("high_risk_share", ratio("high_risk_lines", "feed_lines"))
+
+
 def high_risk_by_provider(scored: DataFrame) -> DataFrame:
     """Per LOB and servicing provider: distinct scored feed lines, High Risk lines and their share."""
-    lines = scored.where(F.col("Risk_Category").isNotNull()).groupBy(
-        "lob", "servicing_provider_id", "hc_claim_id", "seq", "received_at"
-    ).agg(F.max(_high().cast("int")).alias("_high"))
-    per = lines.groupBy("lob", "servicing_provider_id").agg(
-        F.count(F.lit(1)).cast("long").alias("feed_lines"), F.sum("_high").cast("long").alias("high_risk_lines")
-    )
-    return per.withColumn("high_risk_share", ratio("high_risk_lines", "feed_lines"))
+    return _provider_shares(scored, "lob", "servicing_provider_id")
+
+
+def provider_risk_trend(scored: DataFrame) -> DataFrame:
+    """Each provider's High Risk share by feed day, and whether it rises.
+
+    ``daily_trend`` is the least-squares slope of High Risk (1 or 0) over all of the provider's
+    lines in the LOB, by day; null if they are of one day. It comes from sums over days, so the
+    lines of a large provider are only ever counted.
+    """
+    provider = Window.partitionBy("lob", "servicing_provider_id")
+    days = _provider_shares(scored, "lob", "servicing_provider_id", "feed_date")
+    days = days.withColumn("_x", F.datediff("feed_date", F.min("feed_date").over(provider)).cast("double"))
+
+    def total(of: Column) -> Column:
+        return F.sum(of.cast("double")).over(provider)
+
+    x, lines, high = F.col("_x"), F.col("feed_lines"), F.col("high_risk_lines")
+    spread = total(lines) * total(lines * x * x) - total(lines * x) * total(lines * x)
+    slope = (total(lines) * total(high * x) - total(lines * x) * total(high)) / F.nullif(spread, F.lit(0.0))
+    return days.withColumn("daily_trend", slope).drop("_x")
 
 
 def claim_level_risk(scored: DataFrame) -> DataFrame:
@@ -65,6 +90,10 @@ def high_risk_by_provider_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return high_risk_by_provider(score_daily_feed(spark, tables_dir))
 
 
+def provider_risk_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provider_risk_trend(score_daily_feed(spark, tables_dir))
+
+
 def claim_level_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_level_risk(score_daily_feed(spark, tables_dir))
 
