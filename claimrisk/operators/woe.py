@@ -119,12 +119,14 @@ def encode(
     suffix: str = "_stats",
     slice_sizes: dict[str, int] | None = None,
     row_limit: int = 250_000,
+    match_missing: bool = False,
 ) -> DataFrame:
     """Attach each feature's fitted statistics, matching the value as text within the LOB.
 
     With ``fields`` None each feature F gets a struct column F_stats of all nine statistics;
     with one field name, F gets a plain column F_<field>. A null value or a value with no
-    fitted category gets zeros. One left join per feature: slices with a proven row count
+    fitted category gets zeros; with ``match_missing`` a null value gets the statistics that
+    missing values were fitted with. One left join per feature: slices with a proven row count
     under ``row_limit`` (nine statistics per row keep such a slice near 30 MB) are
     broadcast, larger ones (many providers) are shuffle-joined and left to adaptive
     execution's skew handling. ``woe_table`` should be materialised
@@ -150,7 +152,7 @@ def encode(
         for b in by:
             c = out[b] == slc[f"_{b}_{f}"]
             cond = c if cond is None else cond & c
-        cond = cond & (F.col(f).cast("string") == slc[cat_col])
+        cond = cond & ((as_category(f) if match_missing else F.col(f).cast("string")) == slc[cat_col])
         out = out.join(slc, cond, "left").drop(*[f"_{b}_{f}" for b in by], cat_col)
         if single:
             out = out.withColumn(f"{f}_{single}", F.coalesce(F.col(val_col), F.lit(0).cast("double"))).drop(val_col)

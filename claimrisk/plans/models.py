@@ -16,9 +16,10 @@ import datetime as dt
 import hashlib
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from claimrisk import config
 from claimrisk.functions.columns import age_group, exact_lob, risk_category
 from claimrisk.ml.ensemble import LearnerSizes, draw_fit_rows, fit_members
 from claimrisk.operators.coverage import coverage_metrics, coverage_table
-from claimrisk.operators.current import current_lines, labelled
+from claimrisk.operators.current import current_lines, labelled, latest_per_key
 from claimrisk.operators.enrich import enrich_for_scoring, enrich_for_training
 from claimrisk.operators.ranking import exact_rank, with_tiles
 from claimrisk.operators.split import stratified_split
@@ -102,29 +103,55 @@ def _fingerprint(parts: dict) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
 
-def split_and_enrich(history: DataFrame, maps: dict[str, DataFrame], seed: int) -> DataFrame:
-    """Current labelled lines split into test/train parts, then enriched as preparation does.
+#: What training needs of a history row beside its key and loading time.
+_CARRIED = (*[f for f in config.RAW_FEATURES if f != "age_group"], "mem_age", "adj_int_amt", "idcd_id", "cpt_hcpc", "drg_code", "tos", "pos")
 
-    Splitting before the lookups keeps every multiplied copy of a line on one side.
-    """
-    raw = [f for f in config.RAW_FEATURES if f != "age_group"]
-    codes = ["idcd_id", "cpt_hcpc", "drg_code", "tos", "pos"]
-    lines = labelled(current_lines(history, [*raw, "mem_age", "adj_int_amt", *codes]))
-    parted = stratified_split(lines, seed=seed)
-    return enrich_for_training(parted, maps)
+#: Turns the history into labelled lines, one row each, whose ``part`` is 'train' or 'test'.
+Split = Callable[[DataFrame], DataFrame]
+
+
+def stratified_parts(seed: int) -> Split:
+    """Current lines, a fifth of them held out, with the same error rate in both parts."""
+    return lambda history: stratified_split(labelled(current_lines(history, _CARRIED)), seed=seed)
+
+
+def parts_known_at(cutoff: dt.datetime) -> Split:
+    """Train on the lines loaded before ``cutoff``, as they were known then; test on those first loaded later."""
 
+    def split(history: DataFrame) -> DataFrame:
+        known = F.col("loaded_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+        # The greatest version of a line is its last one from before the cutoff, if it has any.
+        versions = history.select(*config.LINE_KEY, *_CARRIED, F.struct(known.alias("known"), "loaded_at").alias("version"))
+        lines = labelled(latest_per_key(versions, config.LINE_KEY, "version"))
+        return lines.withColumn("part", F.when(F.col("version.known"), "train").otherwise("test")).drop("version")
 
-def encoded_parts(history: DataFrame, maps: dict[str, DataFrame], *, seed: int, in_sample: bool) -> tuple[DataFrame, DataFrame]:
+    return split
+
+
+def reviewed_parts(history: DataFrame) -> DataFrame:
+    """Train on the current lines that have a review result; the unreviewed ones are the test part."""
+    lines = labelled(current_lines(history, _CARRIED))
+    unreviewed = F.col("adj_int_amt").isNull() | F.isnan("adj_int_amt")
+    return lines.withColumn("part", F.when(unreviewed, "test").otherwise("train"))
+
+
+def encoded_parts(
+    history: DataFrame, maps: dict[str, DataFrame], *, split: Split, in_sample: bool, missing_as: str = "zero"
+) -> tuple[DataFrame, DataFrame]:
     """(statistics, encoded rows with part) for all LOBs in ``history``; both checkpointed.
 
+    Splitting before the lookups keeps every multiplied copy of a line on one side.
     Statistics are fitted on the training part, or on every line when ``in_sample``.
-    Missing encodings are zeros.
+    Unseen values are encoded as zeros, and so are missing ones unless ``missing_as`` is
+    'evidence', which gives them the statistics of their own category.
     """
-    enriched = split_and_enrich(history, maps, seed).checkpoint(eager=True)
+    if missing_as not in ("zero", "evidence"):
+        raise ValueError(f"missing_as must be 'zero' or 'evidence', not {missing_as!r}")
+    enriched = enrich_for_training(split(history), maps).checkpoint(eager=True)
     fit_rows = enriched if in_sample else enriched.where(F.col("part") == "train")
     stats = fit_woe(fit_rows).checkpoint(eager=True)
-    enc = flatten_stats(encode(enriched, stats))
-    keep = ["lob", "hc_claim_id", "seq", "error", "part", *MAP_COLUMNS, *feature_columns()]
+    enc = flatten_stats(encode(enriched, stats, match_missing=missing_as == "evidence"))
+    keep = ["lob", "hc_claim_id", "seq", "error", "part", *config.FEATURES, *feature_columns()]
     return stats, enc.select(*keep).checkpoint(eager=True)
 
 
@@ -147,13 +174,18 @@ def fit_lobs(
     in_sample: bool = False,
     parallel_lobs: int = 3,
     load: bool = True,
+    split: Split | None = None,
+    missing_as: str = "zero",
 ) -> list[FittedLob]:
     """Fit (or load an identical earlier fit of) one pipeline per LOB.
 
+    ``split`` says which lines to learn from and which to hold out; by default a stratified
+    fifth is held out. ``missing_as`` is explained at ``encoded_parts``.
     With ``load=False`` an earlier fit is only located, not read back; its ``model`` is None.
     """
     ensure_checkpoint_dir(spark)
-    stats, enc = encoded_parts(history.where(F.col("lob").isin(list(lobs))), maps, seed=seed, in_sample=in_sample)
+    history = history.where(F.col("lob").isin(list(lobs)))
+    stats, enc = encoded_parts(history, maps, split=split or stratified_parts(seed), in_sample=in_sample, missing_as=missing_as)
 
     def fit_one(lob: str) -> FittedLob:
         rows = enc.where(F.col("lob") == lob)
@@ -191,7 +223,7 @@ def load_fitted(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, Dat
     return load_model(spark, model_dir), spark.read.schema(WOE_SCHEMA).parquet(f"{model_dir}/woe")
 
 
-def _held_out_scores(fitted: Sequence[FittedLob]) -> DataFrame:
+def held_out_scores(fitted: Sequence[FittedLob]) -> DataFrame:
     parts = [f.model.transform(f.test_rows) for f in fitted]
     out = parts[0]
     for p in parts[1:]:
@@ -202,7 +234,7 @@ def _held_out_scores(fitted: Sequence[FittedLob]) -> DataFrame:
 HELD_OUT_TIES = ("hc_claim_id", "seq", *MAP_COLUMNS)
 
 
-def _coverage(scored: DataFrame, score: str) -> DataFrame:
+def held_out_coverage(scored: DataFrame, score: str) -> DataFrame:
     return coverage_table(scored, score=score, label="error", tie_keys=HELD_OUT_TIES, q=config.EVAL_TILES)
 
 
@@ -250,7 +282,7 @@ def train_ensemble(
     history = read_history(spark, tables_dir)
     maps = read_maps(spark, tables_dir)
     fitted = fit_lobs(spark, history, maps, lobs=lobs, root=root, sizes=sizes, seed=seed, in_sample=in_sample)
-    cov = _coverage(_held_out_scores(fitted), "p_vote").checkpoint(eager=True)
+    cov = held_out_coverage(held_out_scores(fitted), "p_vote").checkpoint(eager=True)
     if record:
         run_id = f"train-{uuid.uuid4().hex[:12]}"
         # Without a catalog table, versions start at 1.
@@ -284,8 +316,8 @@ def member_coverage(
     root = store_root(spark, store)
     history, maps = read_history(spark, tables_dir), read_maps(spark, tables_dir)
     fitted = fit_lobs(spark, history, maps, lobs=lobs, root=root, sizes=sizes, members=(member,), seed=seed)
-    scored = _held_out_scores(fitted)
-    cov = _coverage(scored, f"p_{member}")
+    scored = held_out_scores(fitted)
+    cov = held_out_coverage(scored, f"p_{member}")
     per = cov.groupBy("lob").agg(F.sum("Quantile_count").alias("test_rows"), F.sum("Errors_Coverage").alias("test_errors"))
     return per.join(coverage_metrics(cov), "lob").select(
         "lob", F.col("test_rows").cast("long"), F.col("test_errors").cast("long"), "Q1_Coverage", "Q2_Coverage", "Q3_Coverage"
@@ -296,14 +328,14 @@ def held_out_votes(spark: SparkSession, tables_dir: str, *, lobs=config.LOBS, st
     """Each held-out row's member probabilities and their mean."""
     root = store_root(spark, store)
     fitted = fit_lobs(spark, read_history(spark, tables_dir), read_maps(spark, tables_dir), lobs=lobs, root=root, sizes=sizes, seed=seed)
-    return _held_out_scores(fitted).select("lob", "hc_claim_id", "seq", "p_forest", "p_boosting", "p_network", "p_vote")
+    return held_out_scores(fitted).select("lob", "hc_claim_id", "seq", "p_forest", "p_boosting", "p_network", "p_vote")
 
 
 def lift_table(spark: SparkSession, tables_dir: str, *, lobs=config.LOBS, store=None, sizes=LearnerSizes(), seed=42) -> DataFrame:
     """Held-out rows with actual label, ensemble probability and exact rank per LOB."""
     root = store_root(spark, store)
     fitted = fit_lobs(spark, read_history(spark, tables_dir), read_maps(spark, tables_dir), lobs=lobs, root=root, sizes=sizes, seed=seed)
-    scored = _held_out_scores(fitted).select(
+    scored = held_out_scores(fitted).select(
         "lob", "hc_claim_id", "seq", *MAP_COLUMNS, F.col("error").cast("int").alias("Actuals"), F.col("p_vote").alias("Prob_for_Error")
     )
     order = [F.desc_nulls_last("Prob_for_Error"), *[F.asc_nulls_first(k) for k in HELD_OUT_TIES]]
@@ -381,6 +413,9 @@ def production_models_for(
         )
         run_id = f"deploy-{uuid.uuid4().hex[:12]}"
         for f, (lob, v) in zip(fitted, missing):
+            f.model = load_model(spark, f.model_dir)
+            # What the scores of later days are compared with.
+            held_out_scores([f]).select("lob", F.col("p_vote").alias("score")).write.mode("overwrite").parquet(f"{f.model_dir}/held_out")
             _register(spark, root, lob, v, "Production", f.model_dir, run_id, tables_dir)
             index[(lob, v)] = f.model_dir
     for lob, v, _ in prod:
@@ -390,6 +425,22 @@ def production_models_for(
     return dirs
 
 
+def score_lines(
+    spark: SparkSession, feed: DataFrame, maps: dict[str, DataFrame], model_dirs: dict[str, str], extra: Sequence[str] = ()
+) -> DataFrame:
+    """Every distinct feed row of the models' LOBs and surviving map combination with its probability.
+
+    ``extra`` names further columns to keep: features or their encoded statistics.
+    """
+    ensure_checkpoint_dir(spark)
+    loaded = {lob: load_fitted(spark, d) for lob, d in model_dirs.items()}
+    stats = reduce(DataFrame.unionByName, [s for _, s in loaded.values()])
+    encoded = encode_feed_rows(feed, maps, stats.checkpoint(eager=True), list(model_dirs)).checkpoint(eager=True)
+    scored = score_rows(encoded, {lob: m for lob, (m, _) in loaded.items()})
+    keep = [*FEED_COLUMNS, *MAP_COLUMNS, "tos_group", "pos_setting"]
+    return scored.select(*keep, *[c for c in extra if c not in keep], "Final_Predictions")
+
+
 def score_feed(
     spark: SparkSession,
     feed: DataFrame,
@@ -403,14 +454,7 @@ def score_feed(
     other LOB values without a category. ``population="feed"`` tiles each feed day as a
     whole, unscored rows included (they rank last), as the system this replaces did.
     """
-    ensure_checkpoint_dir(spark)
-    loaded = {lob: load_fitted(spark, d) for lob, d in model_dirs.items()}
-    stats = None
-    for _, (_, s) in loaded.items():
-        stats = s if stats is None else stats.unionByName(s)
-    encoded = encode_feed_rows(feed, maps, stats.checkpoint(eager=True), list(model_dirs)).checkpoint(eager=True)
-    scored = score_rows(encoded, {lob: m for lob, (m, _) in loaded.items()})
-    scored = scored.select(*FEED_COLUMNS, *MAP_COLUMNS, "tos_group", "pos_setting", "Final_Predictions")
+    scored = score_lines(spark, feed, maps, model_dirs)
     others = feed.where(~exact_lob("lob", list(model_dirs))).distinct().withColumn("Final_Predictions", F.lit(None).cast("double"))
     if population == "feed":
         every = scored.unionByName(others, allowMissingColumns=True)

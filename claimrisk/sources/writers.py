@@ -26,6 +26,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
+def replace_listed_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], listed: DataFrame) -> None:
+    """As replace_partitions, and also empty those partitions in ``listed`` that ``df`` has no row of.
+
+    An overwrite leaves a partition without new rows as it was. An emptied one therefore gets
+    one row whose other columns are all null; readers leave out rows without a key.
+    """
+    cols = list(partition_cols)
+    emptied = listed.select(*cols).distinct().join(df.select(*cols).distinct(), cols, "left_anti")
+    replace_partitions(df.unionByName(emptied, allowMissingColumns=True), path, cols)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str]) -> DataFrame:
     """Read a partitioned table back with its declared column types and order.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.plans import ingest, storage
 from claimrisk.plans.feed import history_provider_rates, risk_categories
-from claimrisk.sources.schemas import CLAIM_HISTORY
+from claimrisk.sources.schemas import CLAIM_HISTORY, DAILY_FEED
 from claimrisk.sources.tables import read_feed, read_history
 from claimrisk.sources.writers import read_partitioned, replace_partitions
 
@@ -79,3 +79,17 @@ def test_merge_is_order_and_split_independent(spark, store):
     assert ra.count() == 2 and rb.count() == 2
     assert ra.exceptAll(rb).count() == 0
     assert ra.where(F.col("hc_claim_id") == 1).first()["adj_int_amt"] == 10.0
+
+
+def test_feed_day_that_turns_invalid_loses_its_valid_rows(spark, store):
+    def land(**lob_of_day):  # made-up feed: one claim a day
+        days = [(dt.date(2026, 1, int(d[1:])), dt.datetime(2026, 1, 9), i, 1, lob) for i, (d, lob) in enumerate(lob_of_day.items())]
+        keys = "feed_date date, received_at timestamp_ntz, hc_claim_id long, seq int, lob string"
+        feed = spark.createDataFrame([], DAILY_FEED).unionByName(spark.createDataFrame(days, keys), allowMissingColumns=True)
+        feed.write.mode("overwrite").parquet(f"{store}/tables/daily_feed.parquet")
+        return [r.feed_date.day for r in ingest.daily_feed_ingest(spark, f"{store}/tables", store=store).collect()]
+
+    assert sorted(land(d1="Medicare", d2="Medicare")) == [1, 2]
+    assert land(d1="no such lob") == []
+    kept = spark.read.parquet(f"{store}/feed/valid").where(F.col("hc_claim_id").isNotNull())
+    assert [str(r.feed_date) for r in kept.collect()] == ["2026-01-02"]
