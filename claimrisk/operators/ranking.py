@@ -89,3 +89,26 @@ def with_tiles(
     """Rank within each group and cut the ranks into q tiles, tile 1 holding the top rows."""
     ranked = exact_rank(df, group_cols, order, rank_col=rank_col, count_col="_n_in_group")
     return ranked.withColumn(tile_col, tile(rank_col, "_n_in_group", q)).drop("_n_in_group")
+
+
+def running_total(df: DataFrame, group_cols: Sequence[str], order: Column, value: str, *, total_col: str) -> DataFrame:
+    """Add the sum of ``value`` over each row and those before it in its group.
+
+    ``order`` must be total within a group. A group is summed in ranges, so a large one is
+    spread over many tasks; only the sums of the ranges are put together.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.repartitionByRange(n_parts, *[F.col(g).asc_nulls_first() for g in group_cols], order)
+    placed = ranges.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    sums = placed.groupBy("_range", *group_cols).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        F.col("_range").alias("_b_range"),
+        *[F.col(g).alias(f"_b_{g}") for g in group_cols],
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"),
+    )
+    within = Window.partitionBy("_range", *group_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.withColumn("_local", F.sum(value).over(within))
+    joined = local.join(F.broadcast(sums), (local["_range"] == sums["_b_range"]) & _null_safe_on(local, sums, group_cols, "_b_"))
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(total_col))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimrisk import config
 from claimrisk.functions.columns import ratio
+from claimrisk.ml.ensemble import LearnerSizes
+from claimrisk.operators.distribution import largest_gap
 from claimrisk.operators.ranking import exact_rank
-from claimrisk.plans.models import score_daily_feed
-from claimrisk.sources.tables import read_feed
+from claimrisk.plans.catalog import require_production
+from claimrisk.plans.models import production_models_for, risk_tiles, score_daily_feed, score_lines
+from claimrisk.session import new_run_folder, store_root
+from claimrisk.sources.tables import read_catalog, read_feed, read_maps
+from claimrisk.sources.writers import replace_partitions
 
 
 def _high() -> Column:
@@ -86,6 +93,131 @@ def daily_score_summary(scored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+#: How many features explain a score at most, and how exactly their evidence is compared.
+MAX_REASONS = 3
+_EVIDENCE_DIGITS = 9
+
+
+def score_reasons(scored: DataFrame) -> DataFrame:
+    """The claim features that speak most for a payment error, up to three for each scored row.
+
+    ``scored`` has every feature F and its weight of evidence, F_woe. The features are chosen
+    within each row, so rows stay where they are. Only evidence above 0 counts; ties go by name.
+    """
+
+    def reason(feature: str) -> Column:
+        evidence = F.col(f"{feature}_woe")
+        return F.struct(
+            (-F.round(evidence, _EVIDENCE_DIGITS)).alias("order"),
+            F.lit(feature).alias("feature"),
+            F.col(feature).cast("string").alias("value"),
+            evidence.alias("woe"),
+        )
+
+    speaking = F.filter(F.array(*map(reason, config.FEATURES)), lambda r: r["order"] < 0)
+    best = F.slice(F.array_sort(speaking), 1, MAX_REASONS)
+    row = ("feed_date", "received_at", "hc_claim_id", "seq", "lob", "Final_Predictions", "Risk_Category")
+    return scored.select(*row, F.posexplode(best).alias("_place", "_reason")).select(
+        *row, (F.col("_place") + 1).cast("int").alias("reason_rank"), "_reason.feature", "_reason.value", "_reason.woe"
+    )
+
+
+def score_drift(scored: DataFrame, held_out: DataFrame, versions: dict[str, int]) -> DataFrame:
+    """How far each feed day's scores have moved from those that the model gave held-out lines.
+
+    ``held_out`` has a LOB and a score for each held-out row of the model in use, and
+    ``versions`` that model's version by LOB. ``score_shift`` is the greatest difference between
+    the shares of scores up to any value.
+    """
+    days = scored.where(F.col("Final_Predictions").isNotNull()).select("feed_date", "lob", F.col("Final_Predictions").alias("score"))
+    gaps = largest_gap(days, held_out, "score", baseline_of="lob", by=("feed_date", "lob"))
+    means = days.groupBy("feed_date", "lob").agg(F.avg("score").alias("mean_score"))
+    base_means = held_out.groupBy("lob").agg(F.avg("score").alias("held_out_mean"))
+    version = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])[F.col("lob")]
+    return gaps.join(means, ["feed_date", "lob"]).join(base_means, "lob").select(
+        "feed_date",
+        "lob",
+        version.cast("int").alias("model_version"),
+        F.col("rows").cast("long").alias("scored_rows"),
+        F.col("baseline_rows").cast("long").alias("held_out_rows"),
+        "mean_score",
+        "held_out_mean",
+        F.col("gap").alias("score_shift"),
+    )
+
+
+def explain_feed_scores(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    lobs: Sequence[str] = config.LOBS,
+    store: str | None = None,
+    sizes: LearnerSizes = LearnerSizes(),
+    seed: int = 42,
+) -> DataFrame:
+    """Score the feed and name the reasons, from the statistics kept with each LOB's model."""
+    models = production_models_for(spark, tables_dir, lobs, store_root(spark, store), sizes=sizes, seed=seed)
+    features = [*config.FEATURES, *[f"{f}_woe" for f in config.FEATURES]]
+    return score_reasons(risk_tiles(score_lines(spark, read_feed(spark, tables_dir), read_maps(spark, tables_dir), models, features)))
+
+
+def feed_score_drift(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    lobs: Sequence[str] = config.LOBS,
+    store: str | None = None,
+    sizes: LearnerSizes = LearnerSizes(),
+    seed: int = 42,
+) -> DataFrame:
+    """Score the feed and compare every day with the held-out scores stored beside each LOB's model."""
+    models = production_models_for(spark, tables_dir, lobs, store_root(spark, store), sizes=sizes, seed=seed)
+    versions = {lob: version for lob, version, _ in require_production(read_catalog(spark, tables_dir), lobs)}
+    held_out = spark.read.schema("lob string, score double").parquet(*[f"{folder}/held_out" for folder in models.values()])
+    scored = score_lines(spark, read_feed(spark, tables_dir), read_maps(spark, tables_dir), models)
+    return score_drift(scored.select("feed_date", "lob", "Final_Predictions").checkpoint(), held_out, versions)
+
+
+def rerank_late_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    lobs: Sequence[str] = config.LOBS,
+    store: str | None = None,
+    sizes: LearnerSizes = LearnerSizes(),
+    seed: int = 42,
+) -> DataFrame:
+    """Rank feed days again for which lines arrived late, and show which lines change category.
+
+    A line is late when it is received after its feed day has ended. The others are scored,
+    ranked and stored first. Then only the late lines are scored, and only the feed days and
+    LOBs that have some are ranked and stored again. Returns every line of these.
+    """
+    root = store_root(spark, store)
+    models = production_models_for(spark, tables_dir, lobs, root, sizes=sizes, seed=seed)
+    feed, maps = read_feed(spark, tables_dir), read_maps(spark, tables_dir)
+    table = f"{new_run_folder(root, 'reranked_predictions')}/table"
+    group = ["feed_date", "lob"]
+    late = F.col("received_at") >= F.date_add("feed_date", 1).cast("timestamp_ntz")
+
+    first = risk_tiles(score_lines(spark, feed.where(~late), maps, models)).drop("rank", "tile")
+    replace_partitions(first, table, group)
+    stored = spark.read.schema(first.schema).parquet(table).select(*first.columns)
+
+    arrived = score_lines(spark, feed.where(late), maps, models).checkpoint()
+    # A row for each feed day and LOB with late lines.
+    before = stored.join(F.broadcast(arrived.select(*group).distinct()), group, "left_semi").withColumnRenamed("Risk_Category", "_first")
+    again = risk_tiles(before.unionByName(arrived, allowMissingColumns=True)).drop("rank", "tile").checkpoint()
+    replace_partitions(again.drop("_first"), table, group)
+
+    # A line has a row for each of its descriptions. 'High Risk' sorts before 'Low Risk', so the least category counts.
+    return again.groupBy("feed_date", "received_at", "hc_claim_id", "seq", "lob").agg(
+        F.max("Final_Predictions").alias("Final_Predictions"),
+        F.min("_first").alias("first_category"),
+        F.min("Risk_Category").alias("Risk_Category"),
+    )
+
+
 def high_risk_by_provider_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return high_risk_by_provider(score_daily_feed(spark, tables_dir))
 
@@ -100,3 +232,15 @@ def claim_level_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_score_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_score_summary(score_daily_feed(spark, tables_dir), read_feed(spark, tables_dir))
+
+
+def score_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain_feed_scores(spark, tables_dir)
+
+
+def score_drift_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_score_drift(spark, tables_dir)
+
+
+def rerank_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rerank_late_lines(spark, tables_dir)
