@@ -178,26 +178,15 @@ def feed_score_drift(
     return score_drift(scored.select("feed_date", "lob", "Final_Predictions").checkpoint(), held_out, versions)
 
 
-def rerank_late_lines(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    lobs: Sequence[str] = config.LOBS,
-    store: str | None = None,
-    sizes: LearnerSizes = LearnerSizes(),
-    seed: int = 42,
-) -> DataFrame:
+def rerank_late_lines(feed: DataFrame, maps: dict[str, DataFrame], models: dict[str, str], table: str) -> DataFrame:
     """Rank feed days again for which lines arrived late, and show which lines change category.
 
     A line is late when it is received after its feed day has ended. The others are scored,
-    ranked and stored first. Then only the late lines are scored, and only the feed days and
-    LOBs that have some are ranked and stored again. Returns every line of these.
+    ranked and stored in ``table`` first. Then only the late lines are scored, and only the feed
+    days and LOBs that have some are ranked and stored again. Returns every line of these.
+    ``models`` has the model folder of each LOB.
     """
-    root = store_root(spark, store)
-    models = production_models_for(spark, tables_dir, lobs, root, sizes=sizes, seed=seed)
-    feed, maps = read_feed(spark, tables_dir), read_maps(spark, tables_dir)
-    table = f"{new_run_folder(root, 'reranked_predictions')}/table"
-    group = ["feed_date", "lob"]
+    spark, group = feed.sparkSession, ["feed_date", "lob"]
     late = F.col("received_at") >= F.date_add("feed_date", 1).cast("timestamp_ntz")
 
     first = risk_tiles(score_lines(spark, feed.where(~late), maps, models)).drop("rank", "tile")
@@ -243,4 +232,7 @@ def score_drift_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rerank_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rerank_late_lines(spark, tables_dir)
+    root = store_root(spark)
+    models = production_models_for(spark, tables_dir, config.LOBS, root, sizes=LearnerSizes(), seed=42)
+    table = f"{new_run_folder(root, 'reranked_predictions')}/table"
+    return rerank_late_lines(read_feed(spark, tables_dir), read_maps(spark, tables_dir), models, table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimrisk import config
 from claimrisk.ml.ensemble import LearnerSizes
 from claimrisk.plans import evaluation, scored
-from claimrisk.plans.models import fit_lobs, parts_known_at, reviewed_parts, score_daily_feed
+from claimrisk.plans.models import fit_lobs, parts_known_at, production_models_for, reviewed_parts, score_daily_feed, score_feed
 from claimrisk.session import checkpoint_dir, new_run_folder
 from claimrisk.sources.schemas import CLAIM_HISTORY
 from claimrisk.sources.tables import read_feed, read_history, read_maps
@@ -108,10 +108,20 @@ def test_feed_reports_agree_with_the_scored_feed(spark, small_tables, options):
     assert len({(r.held_out_rows, r.held_out_mean) for r in drift}) == 1
     assert all(abs(r.mean_score - r.held_out_mean) - 1e-9 <= r.score_shift <= 1 for r in drift)
 
-    again = scored.rerank_late_lines(spark, small_tables, **options).checkpoint()
-    late = F.to_date("received_at") > F.col("feed_date")
-    days = read_feed(spark, small_tables).where((F.col("lob") == LOB) & late).select("feed_date").distinct()
-    want = feed.join(days, "feed_date").groupBy(*keys).agg(F.max("Final_Predictions"), F.min("Risk_Category"))
-    got = again.select(*keys, "Final_Predictions", "Risk_Category")
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
-    assert again.where(late != F.col("first_category").isNull()).isEmpty()
+
+def test_late_lines_lead_to_the_ranks_of_the_whole_day(spark, small_tables, options):
+    models = production_models_for(spark, small_tables, [LOB], options["store"], sizes=SMALL, seed=42)
+    maps = read_maps(spark, small_tables)
+    # Every third line of odd days is made late.
+    late = (F.dayofmonth("feed_date") % 2 == 1) & (F.col("hc_claim_id") % 3 == 0)
+    received = F.col("feed_date").cast("timestamp_ntz") + F.when(late, F.expr("interval 24 hours")).otherwise(F.expr("interval 23 hours"))
+    feed = read_feed(spark, small_tables).withColumn("received_at", received).checkpoint()
+    got = scored.rerank_late_lines(feed, maps, models, f"{options['store']}/reranked").checkpoint()
+
+    keys = ["feed_date", "received_at", "hc_claim_id", "seq", "lob"]
+    days = feed.where((F.col("lob") == LOB) & late).select("feed_date").distinct()
+    whole = score_feed(spark, feed, maps, models).where(F.col("lob") == LOB).join(days, "feed_date")
+    want = whole.groupBy(*keys).agg(F.max("Final_Predictions"), F.min("Risk_Category")).checkpoint()
+    result = got.select(*keys, "Final_Predictions", "Risk_Category")
+    assert not got.isEmpty() and result.exceptAll(want).isEmpty() and want.exceptAll(result).isEmpty()
+    assert got.where(late != F.col("first_category").isNull()).isEmpty()
