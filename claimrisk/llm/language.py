@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.llm.batches import limit_batches
@@ -17,6 +18,8 @@ from claimrisk.sources.tables import table_path
 GRAM = 4
 SLOTS = 1 << 19
 HASHES = 3
+#: A filter holds at most one n-gram of a language for so many slots, or it would seem to hold all.
+SLOTS_PER_GRAM = 8
 #: About so many labelled documents of each language are read to fit the filters.
 DOCS_PER_LANGUAGE = 4_000
 #: A language contains an n-gram if it uses it at least this often, compared with the
@@ -58,18 +61,38 @@ def slots_of(h: np.ndarray, slots: int) -> list[np.ndarray]:
     return [(h >> np.uint64(20 * i)).astype(np.int64) & (slots - 1) for i in range(HASHES)]
 
 
+def least_use(levels: list[tuple[int, int]], room: int) -> float:
+    """How often an n-gram must be used to be among the ``room`` most frequent ones.
+
+    ``levels`` has pairs of a frequency and how many n-grams have it. The fraction of the result is
+    the part of the n-grams of that frequency that doesn't fit.
+    """
+    for n, found in sorted(levels, reverse=True):
+        if found > room:
+            return n + 1 - room / found
+        room -= found
+    return 0.0
+
+
 def fit_language_filters(
-    docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE, slots: int = SLOTS
+    docs: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    id_col: str = "doc_id",
+    docs_per_language: int = DOCS_PER_LANGUAGE,
+    slots: int = SLOTS,
 ) -> LanguageFilters:
     """Learn which languages contain which n-grams.
 
     Reads whole texts of about ``docs_per_language`` documents of each language, drawn by a
-    hash of the text. Rows with a null text or language are ignored. Up to 63 languages fit
-    into a slot. The driver receives one number for each used slot.
+    hash of their ids, so that copies of a text aren't all drawn together. Rows with a null text
+    or language are ignored. Up to 63 languages fit into a slot. Of a language with very many
+    n-grams, such as one written in thousands of characters, the most frequent ones are kept.
+    The driver receives one number for each used slot.
     """
     limit_batches(docs.sparkSession)
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")
+        F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")
     )
     sizes = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -77,7 +100,7 @@ def fit_language_filters(
         raise ValueError(f"{len(languages)} languages; 63 fit into a filter slot")
     if not languages:
         return LanguageFilters([], np.zeros(slots, np.int64), np.zeros(0))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,15 +111,27 @@ def fit_language_filters(
 
     counts = (
         known.where(draw < share[F.col("lang")])
+        .select("text", "lang")
         .mapInPandas(count, "lang int, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    totals = {r[0]: r[1] for r in counts.groupBy("lang").agg(F.sum("n")).collect()}
-    total = F.create_map(*(F.lit(x) for k, v in totals.items() for x in (k, float(v)))) if totals else None
-    if total is None:
+    # How many n-grams each language uses how often: a few numbers for each language.
+    levels: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for language, n, found in counts.groupBy("lang", "n").count().collect():
+        levels[language].append((n, found))
+    if not levels:
         return LanguageFilters(languages, np.zeros(slots, np.int64), np.zeros(len(languages)))
-    rates = counts.select("gram", F.struct((F.col("n") / total[F.col("lang")]).alias("rate"), "lang").alias("use"))
+
+    def of_language(values: dict[int, float]) -> Column:
+        return F.create_map(*(F.lit(x) for k, v in values.items() for x in (k, float(v))))[F.col("lang")]
+
+    total = of_language({k: sum(n * found for n, found in v) for k, v in levels.items()})
+    least = {k: least_use(v, slots // SLOTS_PER_GRAM) for k, v in levels.items()}
+    # Of equally frequent n-grams a hash decides.
+    place_of_gram = F.pmod(F.xxhash64("gram"), F.lit(1 << 30)) / float(1 << 30)
+    counts = counts.where(F.col("n") + place_of_gram >= of_language(least))
+    rates = counts.select("gram", F.struct((F.col("n") / total).alias("rate"), "lang").alias("use"))
     masks = (
         rates.groupBy("gram")
         .agg(F.collect_list("use").alias("uses"), F.max("use.rate").alias("most"))

@@ -93,12 +93,27 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(spark.createDataFrame(new[:1], DOCS + ", l string"), none).collect()} == {"und"}
 
 
+def test_language_of_very_many_ngrams_does_not_claim_other_texts(spark):
+    rng = random.Random(3)
+
+    def made_up(i):  # characters of a large script, some much more frequent, or words of a small vocabulary
+        if i % 2:
+            return "".join(chr(0x4E00 + min(3000, int(rng.paretovariate(0.5)))) for _ in range(300)), "many"
+        return " ".join(rng.choice("the claim was paid after review of every line".split()) for _ in range(40)), "few"
+
+    rows = [(i, *made_up(i)) for i in range(200)]
+    filters = language.fit_language_filters(spark.createDataFrame(rows, DOCS + ", lang string"), slots=1 << 12)
+    assert filters.false_positive.max() < 0.1
+    assert all(language.guess(text, filters)[0] == lang for _, text, lang in rows)
+    assert language.least_use([(1, 100), (5, 10)], 35) == 1.75 and language.least_use([(1, 3)], 3) == 0
+
+
 def test_quality_separates_held_out_documents(spark):
     def made(i):
         text = words(i, 80)
         return (text if i % 4 else re.sub(" ", "### ", text.upper())), int(i % 4 > 0)
 
-    fitted = spark.createDataFrame([(*made(i),) for i in range(200)] + [(None, 1), ("x", None)], "text string, quality int")
+    fitted = spark.createDataFrame([(i, *made(i)) for i in range(200)] + [(200, None, 1), (201, "x", None)], "doc_id long, text string, quality int")
     model = quality.fit_quality(fitted)
     new = spark.createDataFrame([(i, *made(i), 9) for i in range(300, 360)] + [(1, None, 0, 9)], DOCS + ", label int, score int")
     got = quality.score_quality(new, model).collect()
