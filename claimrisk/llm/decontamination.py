@@ -294,9 +294,14 @@ def _search(texts: DataFrame, items: list[_Item], latent: np.ndarray, schema: St
     return texts.mapInPandas(search, schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Keep the documents that contain no benchmark item, and those without an id."""
-    return docs.join(contaminated(docs, benchmark, id_col).select(id_col).distinct(), id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Keep the documents that contain no benchmark item.
+
+    Documents are told apart by their text, so missing or repeated ids do no harm.
+    """
+    digest = F.md5(F.col("text").cast("binary"))
+    found = contaminated(docs.select(digest.alias("_digest"), "text"), benchmark, "_digest").select("_digest").distinct()
+    return docs.join(found, digest == found["_digest"], "left_anti")
 
 
 def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +43,56 @@ _CONTEXT = 40
 _SPAN = "struct<kind:int,start:int,end:int,sure:boolean,digits:int,votes:int>"
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, by doubling the reach in every pass.
+
+    An array of n values takes about n log n steps; appending to a growing array would copy
+    it for every value.
+    """
+    reaches = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+    def widen(so_far: Column, reach: Column) -> Column:
+        return F.transform(so_far, lambda v, i: F.when(i >= reach, combine(v, F.get(so_far, i - reach))).otherwise(v))
+
+    return F.aggregate(reaches, values, widen)
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All matches with their place: what lies between matches tells where they start."""
     pieces = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda before, match: F.struct(before.alias("before"), match.alias("match")),
+        lambda before, match: F.struct(F.right(before, F.lit(_CONTEXT)).alias("before"), match.alias("match"), F.length(before).alias("gap")),
+    )
+    ends = _running(
+        F.transform(pieces, lambda p: p["gap"] + F.coalesce(F.length(p["match"]), F.lit(0))),
+        lambda length, before: length + before,
     )
-    empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,match:string,before:string>>")
+    spans = F.zip_with(
+        pieces,
+        ends,
+        lambda p, end: F.struct((end - F.length(p["match"])).alias("start"), end.alias("end"), p["match"].alias("match"), p["before"].alias("before")),
+    )
+    return F.filter(spans, lambda s: s["match"].isNotNull())
 
-    def add(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.length(piece["before"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), end.alias("end"), piece["match"].alias("match"), F.right(piece["before"], F.lit(_CONTEXT)).alias("before")
-        )
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
-    return F.filter(spans, lambda s: s["match"].isNotNull())
+def _apart(sure: Column, loose: Column) -> Column:
+    """The looser spans that no sure one overlaps.
+
+    In order of start, a span is apart if no sure one before it ends beyond its start and
+    no sure one after it starts before its end.
+    """
+    spans = F.array_sort(F.transform(F.concat(sure, loose), lambda s: F.struct(s["start"].alias("start"), s.alias("span"))))
+    spans = F.transform(spans, lambda s: s["span"])
+    reached = _running(F.transform(spans, lambda s: F.when(s["sure"], s["end"]).otherwise(0)), F.greatest)
+    far = 2**31 - 1
+    following = F.reverse(_running(F.reverse(F.transform(spans, lambda s: F.when(s["sure"], s["start"]).otherwise(far))), F.least))
+    judged = F.zip_with(
+        spans,
+        F.arrays_zip(reached.alias("reached"), following.alias("following")),
+        lambda s, near: F.struct(s.alias("span"), (~s["sure"] & (near["reached"] <= s["start"]) & (near["following"] >= s["end"])).alias("apart")),
+    )
+    return F.transform(F.filter(judged, lambda j: j["apart"]), lambda j: j["span"])
 
 
 def _luhn(digits: Column) -> Column:
@@ -85,7 +117,7 @@ def _spans(text: Column, kind: str, pattern: str, sure: bool) -> Column:
     """The valid matches of a pattern with the votes of the labelers, a bit for each yes."""
 
     def judged(s: Column) -> Column:
-        votes = [F.lit(sure), s["match"].rlike(_KNOWN), s["before"].rlike(_CUES), ~s["before"].rlike("[^ \t\n]$")]
+        votes = [F.lit(sure), s["match"].rlike(_KNOWN), s["before"].rlike(_CUES), ~s["before"].rlike(r"[^ \t\n]\z")]
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
             s["start"].alias("start"),
@@ -183,13 +215,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
 
     def added(s: Column) -> Column:
         key = s["kind"] * 10_000 + s["digits"] * 100 + s["votes"]
-        apart = F.forall("sure", lambda o: (o["end"] <= s["start"]) | (o["start"] >= s["end"]))
-        return key.isin(*accepted) & apart if accepted else F.lit(False)
+        return key.isin(*accepted) if accepted else F.lit(False)
 
     def places(spans: Column) -> Column:
         return F.array_sort(F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
 
-    return found.select(id_col, places(F.col("sure")).alias("sure"), places(F.concat("sure", F.filter("loose", added))).alias("spans"))
+    more = F.filter("loose", added)
+    more = F.when(F.size(more) > 0, _apart(F.col("sure"), more)).otherwise(more)
+    return found.select(id_col, places(F.col("sure")).alias("sure"), places(F.concat("sure", more)).alias("spans"))
 
 
 def _listed(spans: str) -> Column:

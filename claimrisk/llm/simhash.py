@@ -71,7 +71,8 @@ def near_duplicates(
     them are within ``max_distance`` of one another, so a chain through them keeps every link.
 
     Null and blank texts have fingerprint 0 and link like any other. Repeated rows share a
-    group. A null id never names a group; a group without ids has a null ``component_id``.
+    group. Fingerprints are linked, not ids, so a missing id breaks no chain and a repeated one
+    joins no groups. A null id never names a group; a group without ids has a null ``component_id``.
     Other columns are ignored.
     """
     if max_distance % 2:
@@ -80,20 +81,21 @@ def near_duplicates(
     limit_batches(docs.sparkSession)
     marked = fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "text", words)
     marked = marked.select("id", "fingerprint").checkpoint()
-    nodes = marked.groupBy("fingerprint").agg(F.min("id").alias("node"))
+    nodes = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
 
     masks = F.array(*map(F.lit, ball(max_distance // 2)))
-    variants = nodes.select("fingerprint", "node", F.explode(masks).alias("mask")).select(
-        F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint", "node"
+    variants = nodes.select("fingerprint", F.explode(masks).alias("mask")).select(
+        F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint"
     )
     met = Window.partitionBy("variant").orderBy("fingerprint")
     links = (
-        variants.select("fingerprint", "node", F.lag(F.struct("fingerprint", "node")).over(met).alias("other"))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= max_distance)
-        .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+        variants.select(F.col("fingerprint").alias("a"), F.lag("fingerprint").over(met).alias("b"))
+        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
-    roots = connected_components(links)
-    groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.join(names, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

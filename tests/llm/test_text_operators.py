@@ -9,6 +9,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimrisk.llm import chat, components, decontamination, language, ledger, lines, mixing, pii, quality, sharding, simhash
 
@@ -60,6 +61,19 @@ def test_near_duplicates_match_all_pairs(spark):
         simhash.near_duplicates(docs, max_distance=3)
 
 
+def test_groups_do_not_depend_on_missing_or_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, text, words: docs.withColumn("fingerprint", F.col(text).cast("long")))
+    # 0, 3 and 15 form a chain through a row without an id; 1 << 40 - 1 only repeats the id 7.
+    docs = [(7, "0"), (None, "3"), (9, "15"), (7, str((1 << 40) - 1)), (None, str(0b10101 << 50))]
+    got = simhash.near_duplicates(spark.createDataFrame(docs, DOCS))
+    assert rows(got, "fingerprint", "component_id") == sorted(
+        [(0, 7), (3, 7), (15, 7), ((1 << 40) - 1, 7), (0b10101 << 50, None)], key=str
+    )
+    far = [(7, "0"), (7, str(0b1111 << 20)), (5, str(0b11111 << 20))]
+    got = simhash.near_duplicates(spark.createDataFrame(far, DOCS))
+    assert rows(got, "fingerprint", "component_id") == sorted([(0, 7), (0b1111 << 20, 5), (0b11111 << 20, 5)], key=str)
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     a, b, c = (words(i, 60) for i in range(3))
     docs = spark.createDataFrame([(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (1, c), (3, c)], DOCS)
@@ -168,6 +182,32 @@ def test_personal_data_matches_plain_patterns(spark):
     assert pii.find_personal_data(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_personal_data_of_texts_with_very_many_matches(spark):
+    """Time must not grow with the square of the matches."""
+    numbers = 40_000  # made up, like the addresses
+    texts = ["+1 415 555 2671; 415-555-2671 ab@cd.ef, " * numbers, "call 415-555-2671, write to ab@cd.ef"]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    got = {r.doc_id: r for r in found.select("doc_id", F.size("sure").alias("sure"), F.size("spans").alias("spans"), F.element_at("sure", -1).alias("last")).collect()}
+    assert got[0].sure == 2 * numbers and got[1].sure == 1
+    at = texts[0].rindex("+")
+    assert (got[0].last.start, got[0].last.end) == (at, at + 15)
+    assert got[0].spans in (2 * numbers, 3 * numbers)
+
+
+def test_looser_spans_stay_apart_from_sure_ones(spark):
+    r = random.Random(4)
+    span = "struct<kind:int,start:int,end:int,sure:boolean,digits:int,votes:int>"
+
+    def drawn(sure):
+        return [(0, at, at + r.randint(1, 9), sure, 0, 0) for at in r.choices(range(120), k=r.randrange(9))]
+
+    cases = [(i, drawn(True), drawn(False)) for i in range(200)]
+    df = spark.createDataFrame(cases, f"i int, sure array<{span}>, loose array<{span}>")
+    got = {row.i: sorted((s.start, s.end) for s in row.apart) for row in df.select("i", pii._apart(F.col("sure"), F.col("loose")).alias("apart")).collect()}
+    for i, sure, loose in cases:
+        assert got[i] == sorted((s, e) for _, s, e, *_ in loose if all(o[2] <= s or o[1] >= e for o in sure))
+
+
 def test_reliability_prefers_agreeing_labelers():
     chance = pii.estimate_reliability({0b1111: 50, 0b0111: 30, 0b0000: 60, 0b1000: 20})
     assert chance[0b1111] > 0.9 > 0.1 > chance[0b0000]
@@ -184,6 +224,15 @@ def test_leaks_are_found_also_reworded(spark):
     assert decontamination.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_documents_with_leaks_go_even_without_an_id(spark):
+    items = [(0, words(1000, 30, "abcdefghijklmnop"))]
+    docs = [(i % 20, words(i, 200, "abcdefghijklmnop")) for i in range(40)]
+    leaky = [(None, docs[0][1] + " " + items[0][1]), (3, items[0][1] + " " + docs[1][1])]
+    docs += [(None, None), (None, "")]
+    kept = decontamination.drop_contaminated(spark.createDataFrame(docs + leaky, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert rows(kept, "doc_id", "text") == sorted(docs, key=str)
+
+
 def test_leaks_that_a_third_of_the_documents_contain(spark):
     items = [(i, words(2000 + i, 30, "abcdefghijklmnop")) for i in range(3)]
     docs = [(i, words(i, 100, "abcdefghijklmnop") + (" " + items[0][1] + " " if i % 3 == 0 else " ") + words(-i, 70, "abcdefghijklmnop")) for i in range(90)]
