@@ -1,8 +1,7 @@
 """A soft-voting ensemble of a random forest, boosted stumps and a small neural network.
 
-All three members are MLlib estimators, each writing its own probability column; a small
-Transformer averages their error probabilities. The assembled
-feature order is part of the saved pipeline (the VectorAssembler's input columns).
+Forest and network are MLlib estimators. Each member writes its own probability column; a
+small Transformer averages their error probabilities. The assembled feature order is part of the saved pipeline (the VectorAssembler's input columns).
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from operator import add
 
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -25,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from claimrisk.ml.stumps import fit_stumps
+
 # MLlib's deepest allowed tree.
 MAX_TREE_DEPTH = 30
 
@@ -49,7 +50,6 @@ class LearnerSizes:
     forest_seed: int = 42
     boosting_rounds: int = 1000
     boosting_step: float = 1.0
-    boosting_seed: int = 0
     hidden_units: int = 5
     network_iterations: int = 200
     network_seed: int = 1
@@ -103,21 +103,6 @@ def _forest(sizes: LearnerSizes, label: str, group: int) -> RandomForestClassifi
     )
 
 
-def _boosting(sizes: LearnerSizes, label: str) -> GBTClassifier:
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=sizes.boosting_rounds,
-        maxDepth=1,
-        stepSize=sizes.boosting_step,
-        maxBins=sizes.max_bins,
-        seed=sizes.boosting_seed,
-        checkpointInterval=10,
-        predictionCol="_pred_boosting",
-    )
-    return gbt.setProbabilityCol("_prob_boosting").setRawPredictionCol("_raw_boosting")
-
-
 def _network(sizes: LearnerSizes, label: str, n_features: int) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(
         featuresCol="_scaled",
@@ -173,16 +158,17 @@ def fit_members(
         return [_forest(sizes, label, group).fit(vectors.where(drawn))]
 
     def boost() -> list:
-        return [_boosting(sizes, label).fit(vectors)]
+        options = {"rounds": sizes.boosting_rounds, "step": sizes.boosting_step, "max_bins": sizes.max_bins}
+        return [fit_stumps(vectors, label, output="_prob_boosting", **options)]
 
     def train_network() -> list:
         scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True).fit(vectors)
         return [scaler, _network(sizes, label, len(feature_cols)).fit(scaler.transform(vectors))]
 
-    jobs = {"boosting": [boost], "network": [train_network], "forest": [lambda g=g: grow(g) for g in groups]}
+    jobs = {"network": [train_network], "boosting": [boost], "forest": [lambda g=g: grow(g) for g in groups]}
     try:
         with ThreadPoolExecutor(max_workers=4) as pool:
-            # The longest first: boosting and the network take their steps one after another.
+            # The longest first: the network takes its steps one after another.
             started = {m: [pool.submit(job) for job in jobs[m]] for m in jobs if m in members}
             fitted = {m: [stage for job in of for stage in job.result()] for m, of in started.items()}
     finally:
