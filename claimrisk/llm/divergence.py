@@ -209,6 +209,7 @@ def share(count: np.ndarray, total: np.ndarray | int, kept: int) -> np.ndarray:
 def _compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
     """Differences between all sources of a language over the terms of one cell."""
     lang, number = key
+    cell = cell.sort_values("source")  # every cell must name a pair of sources in the same order, as their values are added up
     kept, total = int(cell["kept"].iloc[0]), int(cell["lang_total"].iloc[0])
     sources = cell["source"].tolist()
     counts = np.zeros((len(sources), min(CELL, kept - number * CELL)), np.int64)

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import product
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,14 @@ def test_source_differences_equal_a_plain_count(spark, monkeypatch):
     assert divergence.source_divergence(docs.limit(0)).isEmpty()
 
 
+def test_sources_are_paired_alike_in_every_cell():
+    # Rows of a cell arrive in any order.
+    rows = [("x", s, n, 30, 2, [{"at": 0, "n": n}]) for s, n in (("b", 9), ("c", 1), ("a", 20))]
+    cell = pd.DataFrame(rows, columns=["lang", "source", "total", "lang_total", "kept", "counts"])
+    pairs = [divergence._compare(("x", 0), c).dropna(subset="other")[["source", "other", "value"]].values.tolist() for c in (cell, cell[::-1])]
+    assert pairs[0] == pairs[1] and [p[:2] for p in pairs[0]] == [["a", "b"], ["a", "c"], ["b", "c"]]
+
+
 def test_transducer_gives_places_and_shares_endings():
     words = sorted({"".join(w).encode() for n in range(1, 4) for w in product("abc", repeat=n)} | {b"walking", b"talking"})
     built = divergence.Transducer.of(words)
