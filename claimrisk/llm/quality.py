@@ -12,11 +12,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.operators.ranking import exact_rank
 from claimrisk.session import ensure_checkpoint_dir
 from claimrisk.sources.tables import table_path
 
-#: About so many labelled documents are read to fit the model.
-FIT_DOCS = 20_000
 #: A score below this means label 0.
 CUT = 0.3
 #: Steepness of scores around the cut, per standard deviation.
@@ -69,38 +68,32 @@ def features(text: bytes | None) -> list[float]:
     ]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", id_col: str = "doc_id", fit_docs: int = FIT_DOCS) -> QualityModel:
+def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", id_col: str = "doc_id") -> QualityModel:
     """Bradley-Terry model of which document of a pair is the better one.
 
     Documents labelled 1 are preferred to those labelled 0 that share a hash bucket with
     them. Logistic loss on the differences of their features gives the weights. The cut is
     the quantile of the fitted documents' scores that splits them as their labels do.
-    About ``fit_docs`` rows are drawn by a hash of their ids, copies of a text one by one; null labels are ignored.
+    Every document labelled 0 or 1 counts; other labels and nulls are ignored.
     With labels of one kind only, every document gets the same score.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(label).alias("label")
     )
-    n = labelled.count()
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
 
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    drawn = (
-        labelled.where(draw < min(1.0, fit_docs / max(1, n)))
-        .select("label", F.xxhash64("id", F.lit(1)).alias("h"), of(F.col("text").cast("binary")).alias("x"))
-        .checkpoint()
-    )
-    sizes = {r[0]: r[1] for r in drawn.groupBy("label").count().collect()}
+    fitted = labelled.select("label", F.xxhash64("id", F.lit(1)).alias("h"), of(F.col("text").cast("binary")).alias("x")).checkpoint()
+    sizes = {r[0]: r[1] for r in fitted.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return QualityModel((0.0,) * len(FEATURES), 0.0, 1.0)
 
     buckets = max(1, min(sizes.values()) // 4)
     sides = {
-        k: drawn.where(F.col("label") == k).select(F.pmod("h", F.lit(buckets)).alias("bucket"), F.col("x").alias(f"x{k}"))
+        k: fitted.where(F.col("label") == k).select(F.pmod("h", F.lit(buckets)).alias("bucket"), F.col("x").alias(f"x{k}"))
         for k in (0, 1)
     }
     # Each pair counts once from either side, so that the loss is symmetric.
@@ -114,8 +107,13 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     )
     weights = tuple(map(float, model.coefficients))
     raw = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    low = sizes[0] / (sizes[0] + sizes[1])
-    cut, spread = drawn.select(raw.alias("s")).agg(F.percentile("s", F.lit(low)), F.stddev("s")).first()
+    # The quantile lies between the two scores at the ranks around it.
+    at = sizes[0] / (sizes[0] + sizes[1]) * (sizes[0] + sizes[1] - 1)
+    scores = fitted.select(raw.alias("s"), "h")
+    spread = scores.agg(F.stddev("s")).first()[0]
+    around = exact_rank(scores, [], [F.col("s").asc(), F.col("h").asc()]).where(F.col("rank").isin(math.floor(at), math.ceil(at)))
+    lower, upper = around.agg(F.min("s"), F.max("s")).first()
+    cut = lower + (upper - lower) * (at - math.floor(at))
     return QualityModel(weights, cut, spread or 1.0)
 
 

@@ -137,6 +137,14 @@ def test_quality_separates_held_out_documents(spark):
     assert len({r.score for r in quality.score_quality(new, alone).collect()}) == 1
 
 
+@pytest.mark.parametrize("bad", [1, 2, 3, 4])
+def test_quality_is_learnt_from_every_labelled_document(spark, bad):
+    # Made-up documents, of which a single one is bad.
+    ids = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") != bad).cast("int").alias("quality"))
+    model = quality.fit_quality(ids.withColumn("text", F.when(F.col("quality") == 0, "| | a b | |").otherwise("some words of a text.")))
+    assert any(model.weights)
+
+
 def test_ledger_measures_like_a_plain_count(spark):
     repeated = "a b c d e f g h " * 3 + words(3, 30)
     texts = [None, "", "é #x |\n#x\n#x\n \n ", repeated, words(4, 300), words(5, 200).upper()]
