@@ -93,3 +93,17 @@ def test_feed_day_that_turns_invalid_loses_its_valid_rows(spark, store):
     assert land(d1="no such lob") == []
     kept = spark.read.parquet(f"{store}/feed/valid").where(F.col("hc_claim_id").isNotNull())
     assert [str(r.feed_date) for r in kept.collect()] == ["2026-01-02"]
+
+
+def test_wide_rows_of_few_values_take_little_disk(spark, store):
+    from claimrisk.sources.writers import store_rows, write_csv_snapshot
+
+    def size(pattern):
+        return sum(r["length"] for r in spark.read.format("binaryFile").load(pattern).select("length").collect())
+
+    wide = spark.range(20_000).select("id", *[(F.col("id") % 7 / (i + 3)).alias(f"v{i}") for i in range(50)])
+    stored = store_rows(wide, "test-rows")
+    assert stored.exceptAll(wide).isEmpty() and stored.count() == 20_000
+    assert sum(size(f) for f in stored.inputFiles()) < 20_000 * 50 * 8 / 5
+    write_csv_snapshot(wide, f"{store}/csv")
+    assert size(f"{store}/csv/*") < 20_000 * 50 * 8 / 2
