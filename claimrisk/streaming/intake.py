@@ -64,7 +64,7 @@ def merge_first_arrivals(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def stream_feed_intake(
-    spark: SparkSession, tables_dir: str, *, store: str | None = None, name: str = "feed_intake", files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, *, store: str | None = None, name: str = "feed_intake", files_per_batch: int | None = None
 ) -> DataFrame:
     """Run the intake stream until it has caught up and return its table."""
     root = f"{store_root(spark, store)}/streams/{name}"

@@ -83,3 +83,11 @@ def test_stream_woe_counts_equal_batch_counts(spark, small_tables, store):
     cols = ["lob", "variable_name", "category", "count", "event"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_a_micro_batch_takes_many_files(spark, small_tables, store):
+    read_feed(spark, small_tables).repartition(12).write.parquet(f"{store}/tables/daily_feed.parquet")
+    counts = {(r.feed_date, r.lob): r.row_count for r in stream_row_count_audit(spark, f"{store}/tables", store=store).collect()}
+    assert sum(counts.values()) == read_feed(spark, small_tables).count()
+    commits = spark.read.text(f"{store}/streams/feed_audit/checkpoint/commits").select(F.input_file_name()).distinct()
+    assert commits.count() == 1
