@@ -1,69 +1,62 @@
 """Streaming upkeep of per-LOB category and error counts over current claim lines.
 
-History lines stream in loaded_at order. When a later version of a line arrives, its old
-version's contribution is retracted and the new one added. The per-line state (current
-version time, categories and label) lives in Spark's state store via
-``applyInPandasWithState``; the stream emits signed count changes to a Parquet sink
-(exactly-once through its log), and the current counts are the sum of those changes.
+When a later version of a line arrives, its old version's contribution is retracted and the new
+one added. Each micro-batch stores the versions it brought and the signed count changes that
+follow from them, in folders of its own number. A batch that is repeated after a stop replaces
+its folders, so nothing is lost or counted twice. The current counts are the sum of all changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimrisk import config
 from claimrisk.functions.columns import age_group, as_category, error_label
+from claimrisk.operators.current import latest_per_key
 from claimrisk.session import store_root
 from claimrisk.sources.schemas import CLAIM_HISTORY
+from claimrisk.sources.writers import path_exists
 from claimrisk.streaming.sources import run_until_caught_up, stream_table
 
-# The state function runs in Python workers; ship it by value so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 VARIABLES: tuple[str, ...] = config.RAW_FEATURES
-_DELTA_SCHEMA = "lob string, variable_name string, category string, d_count long, d_event long"
-_STATE_SCHEMA = "loaded_us long, error int, " + ", ".join(f"{v} string" for v in VARIABLES)
-
-
-def _deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.sort_values("loaded_us", kind="mergesort").iloc[-1]
-    lob = key[2]
-    out = []
-    if state.exists:
-        old = state.get
-        if int(latest["loaded_us"]) <= int(old[0]):
-            return
-        for i, v in enumerate(VARIABLES):
-            out.append((lob, v, old[2 + i], -1, -int(old[1])))
-    for v in VARIABLES:
-        out.append((lob, v, latest[v], 1, int(latest["error"])))
-    state.update((int(latest["loaded_us"]), int(latest["error"]), *[latest[v] for v in VARIABLES]))
-    yield pd.DataFrame(out, columns=["lob", "variable_name", "category", "d_count", "d_event"])
-
-
-def count_changes(history_stream: DataFrame) -> DataFrame:
-    """Signed (count, event) changes per (lob, variable, category) as line versions arrive."""
-    prepared = history_stream.select(
-        "hc_claim_id",
-        "seq",
-        "lob",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-        error_label("adj_int_amt").alias("error"),
-        *[as_category(age_group("mem_age") if v == "age_group" else F.col(v)).alias(v) for v in VARIABLES],
-    )
-    return prepared.groupBy("hc_claim_id", "seq", "lob").applyInPandasWithState(
-        _deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+_CHANGES = "lob string, variable_name string, category string, d_count long, d_event long"
+_VERSIONS = "hc_claim_id long, seq int, lob string, loaded_at timestamp_ntz, error int, " + ", ".join(f"{v} string" for v in VARIABLES)
+
+
+def line_versions(history: DataFrame) -> DataFrame:
+    """Key, loading time, label and categories of each history row."""
+    categories = [as_category(age_group("mem_age") if v == "age_group" else F.col(v)).alias(v) for v in VARIABLES]
+    return history.select(*config.LINE_KEY, "loaded_at", error_label("adj_int_amt").alias("error"), *categories)
+
+
+def count_changes(new: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Signed (count, event) changes per (lob, variable, category) when ``new`` versions replace others."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
+    rows = signed.select("lob", "_sign", (F.col("_sign") * F.col("error")).alias("_event"), *VARIABLES)
+    long = rows.unpivot(["lob", "_sign", "_event"], list(VARIABLES), "variable_name", "category")
+    return long.groupBy("lob", "variable_name", "category").agg(F.sum("_sign").alias("d_count"), F.sum("_event").alias("d_event"))
+
+
+def merge_versions(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store what one micro-batch changes under ``root``; repeating the call changes nothing."""
+    spark = batch.sparkSession
+    versions, own = f"{root}/versions", f"{root}/versions/batch={batch_id}"
+    arrived = latest_per_key(line_versions(batch), config.LINE_KEY, "loaded_at")
+    if batch_id == 0 or not path_exists(spark, versions):
+        arrived.write.mode("overwrite").parquet(own)
+        new = spark.read.schema(_VERSIONS).parquet(own)
+        changes = count_changes(new, new.limit(0))
+    else:
+        stored = spark.read.schema(f"{_VERSIONS}, batch long").parquet(versions).where(F.col("batch") < batch_id).drop("batch")
+        same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in config.LINE_KEY]
+        known = latest_per_key(stored, config.LINE_KEY, "loaded_at")
+        times = known.select(*config.LINE_KEY, F.col("loaded_at").alias("_known_at"))
+        later = F.col("_known_at").isNull() | (F.col("loaded_at") > F.col("_known_at"))
+        arrived.alias("a").join(times.alias("b"), same, "left").where(later).select("a.*").write.mode("overwrite").parquet(own)
+        new = spark.read.schema(_VERSIONS).parquet(own)
+        changes = count_changes(new, known.alias("a").join(new.alias("b"), same, "left_semi"))
+    changes.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
 
 
 def current_counts(changes: DataFrame) -> DataFrame:
@@ -75,21 +68,22 @@ def current_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def stream_woe_counts(spark: SparkSession, tables_dir: str, *, store: str | None = None, name: str = "woe_counts") -> DataFrame:
+def stream_woe_counts(
+    spark: SparkSession, tables_dir: str, *, store: str | None = None, name: str = "woe_counts", files_per_batch: int | None = None
+) -> DataFrame:
     """Run the count stream until caught up and return the current counts."""
-    root = store_root(spark, store)
-    out, ckpt = f"{root}/streams/{name}/changes", f"{root}/streams/{name}/checkpoint"
+    root = f"{store_root(spark, store)}/streams/{name}"
     q = (
-        count_changes(stream_table(spark, tables_dir, "claim_history", CLAIM_HISTORY))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", ckpt)
-        .outputMode("append")
+        stream_table(spark, tables_dir, "claim_history", CLAIM_HISTORY, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_versions(batch, batch_id, root))
+        .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(q)
-    return current_counts(spark.read.schema(_DELTA_SCHEMA).parquet(out))
+    changes = f"{root}/changes"
+    stored = spark.read.schema(_CHANGES).parquet(changes) if path_exists(spark, changes) else spark.createDataFrame([], _CHANGES)
+    return current_counts(stored)
 
 
 def stream_woe_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from claimrisk.sources.tables import read_feed, read_history
 from claimrisk.sources.writers import replace_partitions
 from claimrisk.streaming.audit import stream_row_count_audit
 from claimrisk.streaming.intake import merge_first_arrivals, read_first_arrivals, stream_feed_intake
-from claimrisk.streaming.woe_counts import VARIABLES, stream_woe_counts
+from claimrisk.streaming.woe_counts import VARIABLES, merge_versions, stream_woe_counts
 
 
 FEED_KEYS = "feed_date date, received_at timestamp_ntz, hc_claim_id long, seq int"
@@ -85,6 +85,19 @@ def test_stream_woe_counts_equal_batch_counts(spark, small_tables, store):
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
 
 
+def test_stream_woe_counts_replace_versions_over_batches_and_repeats(spark, small_tables, store):
+    history = read_history(spark, small_tables)
+    for part in range(3):  # versions of a line lie in different files, in any order
+        rows = history.where(F.pmod(F.xxhash64("loaded_at", "hc_claim_id"), F.lit(3)) == part)
+        rows.coalesce(1).write.parquet(f"{store}/tables/claim_history_{part}.parquet")
+    got = stream_woe_counts(spark, f"{store}/tables", store=store, files_per_batch=1)
+    want = category_counts(labelled(current_lines(history)).withColumn("age_group", age_group("mem_age")), VARIABLES)
+    _same(got, want)
+    last = spark.read.parquet(f"{store}/tables/claim_history_2.parquet")
+    merge_versions(last, 3, f"{store}/streams/woe_counts")  # rows that are known already, as a later batch
+    _same(got, want)
+
+
 def test_a_micro_batch_takes_many_files(spark, small_tables, store):
     read_feed(spark, small_tables).repartition(12).write.parquet(f"{store}/tables/daily_feed.parquet")
     counts = {(r.feed_date, r.lob): r.row_count for r in stream_row_count_audit(spark, f"{store}/tables", store=store).collect()}
