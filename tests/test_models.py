@@ -85,6 +85,15 @@ def test_rows_to_fit_on_are_bounded_and_do_not_depend_on_partitions(spark, fitte
     assert len(drawn[0]) == 50 and drawn[0] == drawn[1]
 
 
+def test_only_narrow_rows_are_stored_for_training(spark, small_tables, store, monkeypatch):
+    from claimrisk.plans import models
+
+    widths = []
+    monkeypatch.setattr(models, "store_rows", lambda rows, name: widths.append(len(rows.columns)) or rows.checkpoint())
+    fit_lobs(spark, read_history(spark, small_tables), read_maps(spark, small_tables), lobs=["Medicare"], root=store, sizes=SMALL, members=("boosting",))
+    assert widths and max(widths) < len(feature_columns()) / 5
+
+
 def test_saved_model_scores_the_feed_identically(spark, small_tables, fitted):
     from claimrisk.plans.lifecycle import model_save_load
 
