@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from claimrisk.ml.trees import NODE, fit_trees, grow_tree, leaf_chances
+from claimrisk.ml.trees import NODE, fit_trees, grow_tree, leaf_chances, mean_chances, tree_paths
 
 
 def made_up_rows(n=600):
@@ -36,3 +38,29 @@ def test_fitted_trees_do_not_depend_on_partitions(spark):
     got = [r.p for r in first.transform(rows).orderBy("draw").collect()]
     assert np.allclose(got, plain, atol=1e-12)
     assert first.transform(rows).where((F.col("p") > 0.5) == (F.col("error") == 1)).count() > 570
+
+
+def test_many_trees_score_rows_as_each_tree_does_and_much_faster():
+    r = np.random.default_rng(5)
+    x = r.integers(0, 30, (5_001, 20)).astype(float)
+    y = (r.random(len(x)) < 0.3).astype(float)
+    cuts = [np.unique(c) for c in x.T]
+    bins = x[:1500].astype(int)
+    # Deep trees have pure leaves, shallow ones have leaves of many different error rates.
+    trees = [grow_tree(bins, cuts, y[:1500], depth, 32, np.random.default_rng(n)) for n, depth in enumerate([30] * 60 + [4, 1, 0])]
+    plain = [{name: t[name].copy() for name in NODE.names} for t in trees]
+    tests, paths = tree_paths(trees)
+
+    def least(score):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            found = score()
+            times.append(time.perf_counter() - start)
+        return min(times), found
+
+    walk, want = least(lambda: sum(leaf_chances(t, x) for t in plain) / len(plain))
+    took, got = least(lambda: mean_chances(tests, paths, x))
+    assert np.allclose(got, want, rtol=0, atol=1e-12)
+    assert np.array_equal(mean_chances(tests, paths, x[:70]), got[:70])
+    assert took < walk / 2
