@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from claimrisk.ml.ensemble import LearnerSizes, draw_fit_rows, fit_members
 from claimrisk.operators.woe import feature_columns
-from claimrisk.plans.models import MAP_COLUMNS, fit_lobs, held_out_votes, score_daily_feed
-from claimrisk.sources.tables import read_history, read_maps
+from claimrisk.plans.models import MAP_COLUMNS, fit_lobs, held_out_votes, score_daily_feed, score_lines
+from claimrisk.sources.tables import read_feed, read_history, read_maps
 
 SMALL = LearnerSizes(forest_trees=10, forest_group=4, forest_depth=5, boosting_rounds=5, network_iterations=20)
 
@@ -94,6 +94,15 @@ def test_only_narrow_rows_are_stored_for_training(spark, small_tables, store, mo
     assert widths and max(widths) < len(feature_columns()) / 5
 
 
+def test_only_narrow_rows_are_stored_for_scoring(spark, small_tables, fitted, monkeypatch):
+    widths, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **b: widths.append(len(self.columns)) or checkpoint(self, *a, **b))
+    scored = score_lines(spark, read_feed(spark, small_tables), read_maps(spark, small_tables), {f.lob: f.model_dir for f in fitted[1]})
+    assert widths and max(widths) < len(feature_columns()) / 5
+    assert scored.where(F.col("Final_Predictions").between(0, 1)).count() == scored.count() > 0
+
+
 def test_saved_model_scores_the_feed_identically(spark, small_tables, fitted):
     from claimrisk.plans.lifecycle import model_save_load
 
