@@ -68,7 +68,9 @@ def features(text: bytes | None) -> list[float]:
     ]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", id_col: str = "doc_id") -> QualityModel:
+def fit_quality(
+    docs: DataFrame, text: str = "text", label: str = "quality", id_col: str = "doc_id", labels: DataFrame | None = None
+) -> QualityModel:
     """Bradley-Terry model of which document of a pair is the better one.
 
     Documents labelled 1 are preferred to those labelled 0 that share a hash bucket with
@@ -76,17 +78,22 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     the quantile of the fitted documents' scores that splits them as their labels do.
     Every document labelled 0 or 1 counts; other labels and nulls are ignored.
     With labels of one kind only, every document gets the same score.
+
+    Labels may be in a table of their own, ``labels``, by ``id_col``. Texts are then measured where
+    they are, and only their few features are moved to their labels.
     """
-    ensure_checkpoint_dir(labelled.sparkSession)
-    labelled = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(label).alias("label")
-    )
+    ensure_checkpoint_dir(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    fitted = labelled.select("label", F.xxhash64("id", F.lit(1)).alias("h"), of(F.col("text").cast("binary")).alias("x")).checkpoint()
+    known, measured = F.col(label).isin(0, 1), of(F.col(text).cast("binary")).alias("x")
+    if labels is None:
+        labelled = docs.where(known).select(id_col, label, measured)
+    else:
+        labelled = docs.select(id_col, measured).join(labels.where(known).select(id_col, label), id_col)
+    fitted = labelled.select(F.col(label).alias("label"), F.xxhash64(id_col, F.lit(1)).alias("h"), "x").checkpoint()
     sizes = {r[0]: r[1] for r in fitted.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return QualityModel((0.0,) * len(FEATURES), 0.0, 1.0)
@@ -140,5 +147,5 @@ def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "text"
     )
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
-    model = fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = fit_quality(docs.where(~F.col("held_out")), labels=labels)
     return score_quality(docs, model).drop("text")

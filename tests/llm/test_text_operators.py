@@ -137,6 +137,14 @@ def test_quality_separates_held_out_documents(spark):
     assert len({r.score for r in quality.score_quality(new, alone).collect()}) == 1
 
 
+def test_quality_learns_from_labels_in_a_table_of_their_own(spark):
+    # Made-up documents and labels, some of which have no counterpart or come twice.
+    docs = spark.createDataFrame([(i, words(i, 40) + " ###" * (i % 3)) for i in range(120)] + [(7, "twice"), (None, "x")], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(20, 140)] + [(30, 0), (31, None), (7, 1)], "doc_id long, quality int")
+    alone, joined = quality.fit_quality(docs, labels=labels), quality.fit_quality(docs.join(labels, "doc_id"))
+    assert alone.weights == pytest.approx(joined.weights, rel=1e-6) and alone.cut == pytest.approx(joined.cut, rel=1e-6)
+
+
 @pytest.mark.parametrize("bad", [1, 2, 3, 4])
 def test_quality_is_learnt_from_every_labelled_document(spark, bad):
     # Made-up documents, of which a single one is bad.
