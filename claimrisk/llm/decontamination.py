@@ -103,8 +103,9 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         seen = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen[np.unique(terms_of(plain(text)))] += 1
-                seen[TERMS] += 1
+                present = np.zeros(TERMS + 1, bool)
+                present[terms_of(plain(text))] = present[TERMS] = True
+                seen += present
         yield pd.DataFrame({"term": np.flatnonzero(seen), "n": seen[seen > 0]})
 
     found = docs.mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
@@ -224,15 +225,18 @@ def find_leaks(
     present[terms] = 1
     of_words, starts, needed = least
     possible = np.add.reduceat(present[of_words], starts) >= needed  # whatever the places of the words
+    # Most texts lack the words of most items, and of all items of some sizes.
+    wanted = {size: (of_items[fits], owners[fits]) for size, (of_items, owners) in vectors.items() if (fits := possible[owners]).any()}
+    if not wanted:
+        return []
     words: list[bytes] = []
     best: dict[int, tuple] = {}
     # Stretches overlap by a passage, so that none is missed.
     stretches = ((at, terms[at : at + WORDS + PASSAGE]) for at in range(0, len(terms), WORDS))
-    for start, passage, sums_of in ((at, *found) for at, some in stretches for found in passages(some, latent, min(vectors))):
-        if passage not in vectors:
+    for start, passage, sums_of in ((at, *found) for at, some in stretches for found in passages(some, latent, min(wanted))):
+        if passage not in wanted:
             continue
-        of_items, owners = vectors[passage]
-        owners, of_items = owners[possible[owners]], of_items[possible[owners]]
+        of_items, owners = wanted[passage]
         near = _unit(sums_of) @ of_items.T
         places, pieces = np.nonzero(near >= LEAST_COSINE)
         if not len(places):

@@ -240,6 +240,16 @@ def test_leaks_are_found_also_reworded(spark):
     assert decontamination.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_texts_without_the_words_of_any_item_are_not_searched(monkeypatch):
+    given = [decontamination.plain(words(n, 40)).split() for n in (1, 2)]
+    items = [decontamination._Item(n, w, w[-5:], frozenset(w), len(w) - len(set(w))) for n, w in enumerate(given)]
+    latent = decontamination.np.random.default_rng(1).standard_normal((decontamination.TERMS, 8)).astype("float32")
+    ready = items, decontamination.item_vectors(items, latent), decontamination.least_words(items), latent
+    assert [leak[0] for leak in decontamination.find_leaks(words(3, 90) + " " + words(2, 40), *ready)] == [1]
+    monkeypatch.setattr(decontamination, "passages", None)
+    assert decontamination.find_leaks(words(3, 90), *ready) == []
+
+
 def test_documents_with_leaks_go_even_without_an_id(spark):
     items = [(0, words(1000, 30, "abcdefghijklmnop"))]
     docs = [(i % 20, words(i, 200, "abcdefghijklmnop")) for i in range(40)]
