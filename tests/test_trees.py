@@ -64,3 +64,16 @@ def test_many_trees_score_rows_as_each_tree_does_and_much_faster():
     assert np.allclose(got, want, rtol=0, atol=1e-12)
     assert np.array_equal(mean_chances(tests, paths, x[:70]), got[:70])
     assert took < walk / 2
+
+
+def test_trees_of_any_size_are_passed_side_by_side():
+    x, y = made_up_rows()
+    cuts = [np.unique(c) for c in x.T]
+    bins = np.stack([np.searchsorted(cut, c) for cut, c in zip(cuts, x.T, strict=True)], axis=1)
+    trees = [grow_tree(bins, cuts, y, n % 7, 16, np.random.default_rng(n)) for n in range(23)]
+    tests, paths = tree_paths(trees)
+    assert len(paths) < len(trees) and sum(p.trees for p in paths) == len(trees)
+    plain = sum(leaf_chances({name: t[name] for name in NODE.names}, x) for t in trees) / len(trees)
+    assert np.allclose(mean_chances(tests, paths, x), plain, rtol=0, atol=1e-12)
+    none = [np.array([(0, np.inf, 0, 0.0)], NODE)] * 3
+    assert not mean_chances(*tree_paths(none), x).any()
